@@ -27,7 +27,7 @@ def value_buckets(df: DataFrame, group_cols: list[str], order_col: str, n_bucket
     """
     qs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, qs, 10_000).alias("_bounds"))
-    joined = df.join(bounds, group_cols) if group_cols else df.crossJoin(bounds)
+    joined = df.join(bounds, group_cols)
     v = F.col(order_col)
     return joined.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
 
@@ -77,6 +77,15 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: li
     `running_totals`, and the two ranks around each position are found in
     their bucket by an equi-join, so no group is gathered into one task.
     """
+    if not group_cols:
+        # One group: a constant key keeps every join an equi-join; the work is
+        # still split by value bucket.
+        out = _exact_quantiles(df.withColumn("_all", F.lit(0)), value_col, ["_all"], qs)
+        return out.drop("_all")
+    return _exact_quantiles(df, value_col, group_cols, qs)
+
+
+def _exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: list[float]) -> DataFrame:
     vals = df.filter(F.col(value_col).isNotNull())
     counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
     cum = running_totals(counts, group_cols, value_col, ["_c"]).withColumn("_before", F.col("cum__c") - F.col("_c"))

@@ -50,7 +50,7 @@ def model_features(model) -> list[str]:
         return list(model.features)
     for stage in getattr(model, "stages", []):
         if hasattr(stage, "getInputCols") and stage.hasParam("inputCols"):
-            return list(stage.getInputCols())
+            return [c.split("__", 1)[1] if "__" in c else c for c in stage.getInputCols()]
     return list(FEATURE_COLUMNS)
 
 
