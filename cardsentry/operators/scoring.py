@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.scalar import decide, round_score
+from cardsentry.operators import validate
 from cardsentry.schema import FEATURE_COLUMNS
+from cardsentry.sources.online import lookup_features
+
+SCORE_COLUMNS = ["request_id", "card_id", "fraud_score", "decision", "feature_source"]
 
 
 class ModelNotLoaded(RuntimeError):
@@ -74,3 +78,17 @@ def predict_proba(df: DataFrame, model, out: str = "score") -> DataFrame:
 def with_decision(df: DataFrame, score: str = "score") -> DataFrame:
     """Rounded `fraud_score` and a `decision` taken on the unrounded score."""
     return df.withColumn("fraud_score", round_score(score)).withColumn("decision", decide(score))
+
+
+def score_transactions(requests: DataFrame, live: DataFrame, model) -> DataFrame:
+    """Score valid requests against live online features.
+
+    Invalid requests are dropped here (see `batch_scoring` for the quarantine);
+    only the card id reaches the features, so amount, merchant and category do
+    not change a score.
+    """
+    if model is None:
+        raise ModelNotLoaded("no model is loaded; train or load one before scoring")
+    valid = validate.validate_requests(requests).filter("is_valid").drop("is_valid", "errors")
+    looked = lookup_features(valid.drop(*[c for c in ("is_fraud_label",) if c in valid.columns]), live)
+    return with_decision(predict_proba(looked, model))

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import validate
-from cardsentry.operators.scoring import ModelNotLoaded, predict_proba, ratio_model, with_decision
-from cardsentry.plans.stores import READ_ONLINE_SQL, live_online, lookup_features
+from cardsentry.operators.scoring import SCORE_COLUMNS, ModelNotLoaded, ratio_model, score_transactions
+from cardsentry.plans.stores import READ_ONLINE_SQL, live_online
 from cardsentry.session import new_work_dir, read_table
 
-SCORE_COLUMNS = ["request_id", "card_id", "fraud_score", "decision", "feature_source"]
 
 # DuckDB: request validation rules.
 VALIDATE_REQUESTS_SQL = """
@@ -98,20 +97,6 @@ def fixed_model():
     return ratio_model("txn_amount_max_1h", 20.0)
 
 
-def score_transactions(requests: DataFrame, live: DataFrame, model) -> DataFrame:
-    """Score valid requests against live online features.
-
-    Invalid requests are dropped here (see `batch_scoring` for the quarantine);
-    only the card id reaches the features, so amount, merchant and category do
-    not change a score.
-    """
-    if model is None:
-        raise ModelNotLoaded("no model is loaded; train or load one before scoring")
-    valid = validate.validate_requests(requests).filter("is_valid").drop("is_valid", "errors")
-    looked = lookup_features(valid.drop(*[c for c in ("is_fraud_label",) if c in valid.columns]), live)
-    return with_decision(predict_proba(looked, model))
-
-
 def run_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.validate_requests(read_table(spark, data_dir, "score_requests"))
 

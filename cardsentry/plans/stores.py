@@ -19,6 +19,7 @@ from cardsentry.plans.features import landed_valid
 from cardsentry.schema import ENTITY_KEY, FEATURE_COLUMNS, FEATURE_ROW_COLUMNS, OFFLINE_COLUMNS
 from cardsentry.session import new_work_dir, read_table
 from cardsentry.sources import offline, online, warehouse
+from cardsentry.sources.dual_write import dual_write
 
 SNAPSHOT_TIME = "2025-03-31 00:00:00"
 OFFLINE_DAY = dt.date(2025, 3, 10)
@@ -120,39 +121,6 @@ def run_feature_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dual_write(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    online_path: str,
-    offline_path: str,
-    now,
-    available_at=None,
-) -> DataFrame:
-    """Write one feature batch to the online and then the offline store.
-
-    The batch is computed once (persisted), counted, written online (newest
-    window per card, 24-hour expiry) and appended offline under its batch_id,
-    and the cache is always released.  Returns one row: batch_id, offline_rows
-    and online_keys.  An empty batch writes nothing.
-    """
-    cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_rows = cached.count()
-        n_keys = 0
-        if n_rows:
-            stamped = offline.stamp_batch(cached, batch_id, available_at)
-            current = offline.latest_per_entity(stamped)
-            records = online.online_records(current, now, keep=("window_start",))
-            n_keys = online.write_online(records, online_path, batch_id)
-            offline.write_offline(stamped, offline_path)
-    finally:
-        cached.unpersist()
-    return spark.createDataFrame(
-        [(int(batch_id), int(n_rows), int(n_keys))], "batch_id bigint, offline_rows bigint, online_keys bigint"
-    )
-
-
 def run_dual_write_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "dual-write")
     batch = windows.card_features(landed_valid(spark, data_dir))
@@ -217,27 +185,16 @@ def run_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return online.feature_vector(live_online(spark, data_dir))
 
 
-def lookup_features(requests: DataFrame, live: DataFrame) -> DataFrame:
-    """Each request with its card's live features, or the cold-start defaults.
-
-    A hit is decided by the key (the right-hand card id), never by NULL values.
-    """
-    right = live.select(F.col(ENTITY_KEY).alias("_hit_card"), *FEATURE_COLUMNS)
-    joined = requests.join(right, requests[ENTITY_KEY] == right["_hit_card"], "left")
-    source = F.when(F.col("_hit_card").isNotNull(), F.lit("online_store")).otherwise(F.lit("cold_start_default"))
-    return online.with_defaults(joined.withColumn("feature_source", source)).drop("_hit_card")
-
-
 def run_lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "score_requests")
-    return lookup_features(requests, live_online(spark, data_dir)).select(
+    return online.lookup_features(requests, live_online(spark, data_dir)).select(
         "request_id", ENTITY_KEY, "feature_source", *FEATURE_COLUMNS
     )
 
 
 def run_cold_start_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = validate.validate_requests(read_table(spark, data_dir, "score_requests")).filter("is_valid")
-    looked = lookup_features(requests, live_online(spark, data_dir))
+    looked = online.lookup_features(requests, live_online(spark, data_dir))
     return (
         looked.groupBy(F.to_date("requested_at").alias("request_date"))
         .agg(

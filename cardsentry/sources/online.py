@@ -137,6 +137,17 @@ def feature_vector(online: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> D
     return online.select(ENTITY_KEY, F.array(*filled).alias("features"), n_defaulted.cast("int").alias("n_defaulted"))
 
 
+def lookup_features(requests: DataFrame, live: DataFrame) -> DataFrame:
+    """Each request with its card's live features, or the cold-start defaults.
+
+    A hit is decided by the key (the right-hand card id), never by NULL values.
+    """
+    right = live.select(F.col(ENTITY_KEY).alias("_hit_card"), *FEATURE_COLUMNS)
+    joined = requests.join(right, requests[ENTITY_KEY] == right["_hit_card"], "left")
+    source = F.when(F.col("_hit_card").isNotNull(), F.lit("online_store")).otherwise(F.lit("cold_start_default"))
+    return with_defaults(joined.withColumn("feature_source", source)).drop("_hit_card")
+
+
 # ---------------------------------------------------------------- the table
 
 
