@@ -203,8 +203,8 @@ def hours_with_day_stats(hourly_partials: DataFrame, daily_scope: str = "full_da
     does; `to_date` uses only the hours up to and including the row's own, so
     no later event of the day leaks into an earlier hour.
     """
-    day = F.date_trunc("day", "window_start")
-    ordered = Window.partitionBy(ENTITY_KEY, day).orderBy("window_start")
+    keyed = hourly_partials.withColumn("_day", F.date_trunc("day", "window_start"))
+    ordered = Window.partitionBy(ENTITY_KEY, "_day").orderBy("window_start")
     if daily_scope == "full_day":
         frame = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     elif daily_scope == "to_date":
@@ -216,22 +216,20 @@ def hours_with_day_stats(hourly_partials: DataFrame, daily_scope: str = "full_da
         F.col("txn_amount_avg_1h").alias("mean"),
         F.col("_m2").alias("m2"),
     )
-    n = F.sum("txn_count_1h").over(frame)
-    total = F.sum("txn_amount_sum_1h").over(frame)
-    lo = F.min("_min").over(frame)
-    hi = F.max("txn_amount_max_1h").over(frame)
-    m2 = merged_m2(F.collect_list(part).over(frame))
-    return (
-        hourly_partials.withColumn("txn_count_24h", n)
-        .withColumn("txn_amount_avg_24h", total / F.col("txn_count_24h"))
-        .withColumn("_day_m2", m2)
-        .withColumn("_day_lo", lo)
-        .withColumn("_day_hi", hi)
-        .withColumn(
-            "txn_amount_stddev_24h",
-            sample_stddev(F.col("txn_count_24h"), F.col("_day_m2"), F.col("_day_lo"), F.col("_day_hi")),
-        )
+    # One window operator: every aggregate shares the (card, day) frame.
+    framed = keyed.select(
+        "*",
+        F.sum("txn_count_1h").over(frame).alias("txn_count_24h"),
+        F.sum("txn_amount_sum_1h").over(frame).alias("_day_sum"),
+        F.min("_min").over(frame).alias("_day_lo"),
+        F.max("txn_amount_max_1h").over(frame).alias("_day_hi"),
+        F.collect_list(part).over(frame).alias("_day_parts"),
     )
+    n = F.col("txn_count_24h")
+    return framed.withColumn("txn_amount_avg_24h", F.col("_day_sum") / n).withColumn(
+        "txn_amount_stddev_24h",
+        sample_stddev(n, merged_m2(F.col("_day_parts")), F.col("_day_lo"), F.col("_day_hi")),
+    ).drop("_day", "_day_sum", "_day_parts")
 
 
 def card_features(events: DataFrame, daily_scope: str = "full_day", time_col: str = "event_time") -> DataFrame:
