@@ -86,7 +86,7 @@ def ranking_metrics(scored: DataFrame, group: list[str], label: str = "label", s
     """
     t = threshold_table(scored, group, label, score)
     area = F.sum(F.col("neg") * ((F.col("tp") - F.col("pos")) + F.col("pos") / 2.0))
-    step = F.sum(F.col("pos") / F.col("P") * (F.col("tp") / (F.col("tp") + F.col("fp"))))
+    step = F.sum(F.try_divide(F.col("pos"), F.col("P")) * F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")))
     m = t.groupBy(*group).agg(
         area.alias("_a"), step.alias("_ap"), F.first("P").alias("P"), F.first("N").alias("N"),
         F.first("rows").alias("rows"),

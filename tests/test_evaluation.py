@@ -64,3 +64,13 @@ def test_running_totals_split_over_many_buckets(spark):
     pdf = df.toPandas()
     for r in q.itertuples():
         assert r.value == pytest.approx(pdf[pdf.g == r.g].v.quantile(r.q, interpolation="linear"))
+
+
+def test_single_class_model_gives_null_metrics(spark):
+    rows = [("neg_only", 0, 0.2), ("neg_only", 0, 0.7), ("pos_only", 1, 0.9)]
+    df = spark.createDataFrame(rows, "model_name string, label int, score double")
+    got = {r.model_name: r for r in ev.ranking_metrics(df, ["model_name"]).collect()}
+    assert got["neg_only"].roc_auc is None and got["neg_only"].average_precision is None
+    assert got["pos_only"].roc_auc is None and got["pos_only"].average_precision == 1.0
+    curve = ev.roc_curve(df, ["model_name"]).filter("model_name = 'neg_only' AND point > 0").collect()
+    assert all(r.tpr is None for r in curve)
