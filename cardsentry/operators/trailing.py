@@ -70,64 +70,43 @@ def trailing_features(events: DataFrame, time_col: str = "event_time") -> DataFr
         F.unix_micros(time_col).alias("_us"),
     ).withColumn("_h", F.floor(F.col("_us") / HOUR_US).cast("long"))
 
-    # Whole-hour partials and the 23-hour block before each hour.
-    hourly = base.groupBy(ENTITY_KEY, "_h").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("amount").alias("s"),
-        F.avg("amount").alias("mean"),
-        (F.var_pop("amount") * F.count("amount")).alias("m2"),
-        F.min("amount").alias("lo"),
-        F.max("amount").alias("hi"),
-    )
-    # A card's hourly rows grow with the hours it is active, not its volume.
-    block = Window.partitionBy(ENTITY_KEY).orderBy("_h").rangeBetween(-23, -1)
-    blocks = hourly.select(
-        ENTITY_KEY,
-        "_h",
-        F.coalesce(F.sum("n").over(block), F.lit(0)).alias("b_n"),
-        F.sum("s").over(block).alias("b_s"),
-        merged_m2(F.collect_list(F.struct("n", "mean", "m2")).over(block)).alias("b_m2"),
-        F.min("lo").over(block).alias("b_lo"),
-        F.max("hi").over(block).alias("b_hi"),
-    )
+    # One scan: each transaction becomes its own row plus the two copies.
+    null_s, null_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+
+    def copy(kind: int, hour: Column, us: Column, txn: Column, when: Column, category: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("_k"),
+            hour.alias("_h"),
+            us.alias("_us"),
+            txn.alias("txn_id"),
+            when.alias("event_time"),
+            F.col("amount").alias("amount"),
+            category.alias("merchant_category"),
+        )
 
-    cur = base.select(
-        ENTITY_KEY, "_h", "_us", F.lit(CURRENT).alias("_k"), "txn_id", "event_time", "amount", "merchant_category"
-    )
-    prev_hour = base.select(
-        ENTITY_KEY,
-        (F.col("_h") + 1).alias("_h"),
-        (F.col("_us") + HOUR_US).alias("_us"),
-        F.lit(PREV_HOUR).alias("_k"),
-        F.lit(None).cast("string").alias("txn_id"),
-        F.lit(None).cast("timestamp").alias("event_time"),
-        "amount",
-        "merchant_category",
-    )
-    prev_day = base.select(
+    h, us, cat = F.col("_h"), F.col("_us"), F.col("merchant_category")
+    rows = base.select(
         ENTITY_KEY,
-        (F.col("_h") + 24).alias("_h"),
-        (F.col("_us") + DAY_US).alias("_us"),
-        F.lit(PREV_DAY).alias("_k"),
-        F.lit(None).cast("string").alias("txn_id"),
-        F.lit(None).cast("timestamp").alias("event_time"),
-        "amount",
-        F.lit(None).cast("string").alias("merchant_category"),
-    )
-    rows = cur.unionByName(prev_hour).unionByName(prev_day)
-    # Copies only matter where the hour has transactions of its own.
-    rows = rows.join(hourly.select(ENTITY_KEY, "_h"), [ENTITY_KEY, "_h"], "left_semi")
+        F.explode(
+            F.array(
+                copy(CURRENT, h, us, F.col("txn_id"), F.col("event_time"), cat),
+                copy(PREV_HOUR, h + 1, us + HOUR_US, null_s, null_t, cat),
+                copy(PREV_DAY, h + 24, us + DAY_US, null_s, null_t, null_s),
+            )
+        ).alias("_r"),
+    ).select(ENTITY_KEY, "_r.*")
 
     def only(kind: int, c: str) -> Column:
         return F.when(F.col("_k") == kind, F.col(c))
 
+    part = Window.partitionBy(ENTITY_KEY, "_h")
     # Ascending, ties included: rows of hour H at or before t.
-    upto = Window.partitionBy(ENTITY_KEY, "_h").orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # The whole of hour H, from the same sort.
+    whole = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Descending, current rows first on ties: copied rows strictly after t.
-    after = (
-        Window.partitionBy(ENTITY_KEY, "_h")
-        .orderBy(F.col("_us").desc(), F.col("_k").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = part.orderBy(F.col("_us").desc(), F.col("_k").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     amt_p = only(CURRENT, "amount")
     amt_1 = only(PREV_HOUR, "amount")
@@ -140,6 +119,11 @@ def trailing_features(events: DataFrame, time_col: str = "event_time") -> DataFr
         F.min(amt_p).over(upto).alias("p_lo"),
         F.max(amt_p).over(upto).alias("p_hi"),
         F.collect_set(only(CURRENT, "merchant_category")).over(upto).alias("p_cats"),
+        F.count(amt_p).over(whole).alias("hour_n"),
+        F.sum(amt_p).over(whole).alias("hour_s"),
+        (F.var_pop(amt_p).over(whole) * F.count(amt_p).over(whole)).alias("hour_m2"),
+        F.min(amt_p).over(whole).alias("hour_lo"),
+        F.max(amt_p).over(whole).alias("hour_hi"),
         F.count(amt_1).over(after).alias("h_n"),
         F.sum(amt_1).over(after).alias("h_s"),
         F.max(amt_1).over(after).alias("h_hi"),
@@ -151,6 +135,26 @@ def trailing_features(events: DataFrame, time_col: str = "event_time") -> DataFr
         F.max(amt_24).over(after).alias("d_hi"),
     ).filter(F.col("_k") == CURRENT)
 
+    # Whole-hour partials, one row per (card, hour), and the 23 hours before.
+    hourly = framed.groupBy(ENTITY_KEY, "_h").agg(
+        F.first("hour_n").alias("n"),
+        F.first("hour_s").alias("s"),
+        F.first("hour_m2").alias("m2"),
+        F.first("hour_lo").alias("lo"),
+        F.first("hour_hi").alias("hi"),
+    ).withColumn("mean", F.col("s") / F.col("n"))
+    # A card's hourly rows grow with the hours it is active, not its volume.
+    block = Window.partitionBy(ENTITY_KEY).orderBy("_h").rangeBetween(-23, -1)
+    blocks = hourly.select(
+        ENTITY_KEY,
+        "_h",
+        F.coalesce(F.sum("n").over(block), F.lit(0)).alias("b_n"),
+        F.sum("s").over(block).alias("b_s"),
+        merged_m2(F.collect_list(F.struct("n", "mean", "m2")).over(block)).alias("b_m2"),
+        F.min("lo").over(block).alias("b_lo"),
+        F.max("hi").over(block).alias("b_hi"),
+    )
+
     out = framed.join(blocks, [ENTITY_KEY, "_h"], "left")
     zero = F.lit(0.0)
     n1 = F.col("p_n") + F.col("h_n")

@@ -24,7 +24,10 @@ from cardsentry.sources.dual_write import dual_write
 SNAPSHOT_TIME = "2025-03-31 00:00:00"
 OFFLINE_DAY = dt.date(2025, 3, 10)
 
-_OFFLINE_COLS_SQL = ", ".join(OFFLINE_COLUMNS)
+_OFFLINE_COLS_SQL = ", ".join(
+    f"{c} AT TIME ZONE 'UTC' AS {c}" if c in ("window_start", "window_end", "available_at") else c
+    for c in OFFLINE_COLUMNS
+)
 
 LATEST_PER_ENTITY_SQL = f"""
 SELECT {_OFFLINE_COLS_SQL} FROM offline_features
@@ -59,7 +62,7 @@ SELECT card_id,
   CASE WHEN json_type(p, '$.txn_amount_avg_24h') IN ('UBIGINT','BIGINT','DOUBLE') THEN CAST(json_extract(p, '$.txn_amount_avg_24h') AS DOUBLE) END AS txn_amount_avg_24h,
   CASE WHEN json_type(p, '$.distinct_merchant_categories_1h') IN ('UBIGINT','BIGINT','DOUBLE') THEN CAST(json_extract(p, '$.distinct_merchant_categories_1h') AS DOUBLE)::BIGINT END AS distinct_merchant_categories_1h,
   CASE WHEN json_type(p, '$.amount_zscore_vs_24h') IN ('UBIGINT','BIGINT','DOUBLE') THEN CAST(json_extract(p, '$.amount_zscore_vs_24h') AS DOUBLE) END AS amount_zscore_vs_24h,
-  try_cast(json_extract_string(p, '$._updated_at') AS TIMESTAMPTZ) AS updated_at
+  try_cast(json_extract_string(p, '$._updated_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS updated_at
 FROM live
 """
 
