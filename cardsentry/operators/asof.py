@@ -101,9 +101,7 @@ def point_in_time_join(
     )
     label_type = label_rows.schema["_label"].dataType
     carry = carry.withColumn("_label", F.lit(None).cast(label_type))
-    in_hour = in_hour.withColumn("_label", F.lit(None).cast(label_type)).join(
-        lab.select(ENTITY_KEY, "_hour").distinct(), [ENTITY_KEY, "_hour"], "left_semi"
-    )
+    in_hour = in_hour.withColumn("_label", F.lit(None).cast(label_type))
     per_hour = (
         Window.partitionBy(ENTITY_KEY, "_hour").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
