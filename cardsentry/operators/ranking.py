@@ -26,8 +26,12 @@ def value_buckets(df: DataFrame, group_cols: list[str], order_col: str, n_bucket
     Equal values always share a bucket, so ties never straddle a boundary.
     """
     qs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, qs, 10_000).alias("_bounds"))
-    joined = df.join(bounds, group_cols)
+    if group_cols:
+        bounds = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, qs, 10_000).alias("_bounds"))
+        joined = df.join(bounds, group_cols)
+    else:
+        # One group: the bounds are a scalar subquery, not a join.
+        joined = df.withColumn("_bounds", df.agg(F.percentile_approx(order_col, qs, 10_000)).scalar())
     v = F.col(order_col)
     return joined.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
 
@@ -78,25 +82,16 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: li
     their bucket by an equi-join, so no group is gathered into one task.
     """
     if not group_cols:
-        # One group: a constant key keeps every join an equi-join; the work is
-        # still split by value bucket.
-        out = _exact_quantiles(df.withColumn("_all", F.lit(0)), value_col, ["_all"], qs)
-        return out.drop("_all")
+        return _ungrouped_quantiles(df, value_col, qs)
     return _exact_quantiles(df, value_col, group_cols, qs)
 
 
-def _exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: list[float]) -> DataFrame:
-    vals = df.filter(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(counts, group_cols, value_col, ["_c"]).withColumn("_before", F.col("cum__c") - F.col("_c"))
-    spans = cum.groupBy(*group_cols, "_bucket").agg(
-        F.min("_before").alias("_lo_rank"), F.max("cum__c").alias("_hi_rank")
-    )
-    n = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
-    targets = n.select(*group_cols, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+def _rank_targets(base: DataFrame, keep: list[str], qs: list[float]) -> DataFrame:
+    """For each q, the two ranks around position (n - 1) * q."""
+    targets = base.select(*keep, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     pos = (F.col("n") - 1) * F.col("q")
-    targets = targets.withColumn("_pos", pos).select(
-        *group_cols,
+    return targets.withColumn("_pos", pos).select(
+        *keep,
         "n",
         "q",
         "_pos",
@@ -106,14 +101,11 @@ def _exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: l
                 F.struct(F.lit("hi").alias("side"), F.ceil(pos).cast("long").alias("rank")),
             )
         ).alias("_t"),
-    ).select(*group_cols, "n", "q", "_pos", "_t.side", "_t.rank")
-    located = targets.join(spans, group_cols).where(
-        (F.col("rank") >= F.col("_lo_rank")) & (F.col("rank") < F.col("_hi_rank"))
-    )
-    found = located.join(cum.select(*group_cols, "_bucket", value_col, "_before", "cum__c"), group_cols + ["_bucket"]).where(
-        (F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("cum__c"))
-    )
-    sides = found.groupBy(*group_cols, "n", "q", "_pos").agg(
+    ).select(*keep, "n", "q", "_pos", "_t.side", "_t.rank")
+
+
+def _interpolate(found: DataFrame, keep: list[str], value_col: str) -> DataFrame:
+    sides = found.groupBy(*keep, "n", "q", "_pos").agg(
         F.max(F.when(F.col("side") == "lo", F.col(value_col))).alias("_lo"),
         F.max(F.when(F.col("side") == "hi", F.col(value_col))).alias("_hi"),
     )
@@ -121,4 +113,47 @@ def _exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: l
     value = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
         F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac
     )
-    return sides.select(*group_cols, "n", "q", value.alias("value"))
+    return sides.select(*keep, "n", "q", value.alias("value"))
+
+
+def _ungrouped_quantiles(df: DataFrame, value_col: str, qs: list[float]) -> DataFrame:
+    vals = df.filter(F.col(value_col).isNotNull())
+    counts = vals.groupBy(value_col).agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_totals(counts, [], value_col, ["_c"]).withColumn("_before", F.col("cum__c") - F.col("_c"))
+    spans = cum.groupBy("_bucket").agg(F.min("_before").alias("_lo_rank"), F.max("cum__c").alias("_hi_rank"))
+    # The total and the (at most N_BUCKETS) bucket spans are scalar subqueries.
+    n = counts.agg(F.sum("_c")).scalar()
+    span_list = spans.agg(F.collect_list(F.struct("_bucket", "_lo_rank", "_hi_rank"))).scalar()
+    base = df.sparkSession.range(1).select(n.alias("n"))
+    rank = F.col("rank")
+    targets = (
+        _rank_targets(base, [], qs)
+        .withColumn("_spans", span_list)
+        .withColumn(
+            "_bucket",
+            F.filter("_spans", lambda sp: (sp["_lo_rank"] <= rank) & (rank < sp["_hi_rank"]))[0]["_bucket"],
+        )
+        .drop("_spans")
+    )
+    found = targets.join(cum.select("_bucket", value_col, "_before", "cum__c"), ["_bucket"]).where(
+        (rank >= F.col("_before")) & (rank < F.col("cum__c"))
+    )
+    return _interpolate(found, [], value_col)
+
+
+def _exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: list[float]) -> DataFrame:
+    vals = df.filter(F.col(value_col).isNotNull())
+    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_totals(counts, group_cols, value_col, ["_c"]).withColumn("_before", F.col("cum__c") - F.col("_c"))
+    spans = cum.groupBy(*group_cols, "_bucket").agg(
+        F.min("_before").alias("_lo_rank"), F.max("cum__c").alias("_hi_rank")
+    )
+    n = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
+    targets = _rank_targets(n, group_cols, qs)
+    located = targets.join(spans, group_cols).where(
+        (F.col("rank") >= F.col("_lo_rank")) & (F.col("rank") < F.col("_hi_rank"))
+    )
+    found = located.join(
+        cum.select(*group_cols, "_bucket", value_col, "_before", "cum__c"), group_cols + ["_bucket"]
+    ).where((F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("cum__c")))
+    return _interpolate(found, group_cols, value_col)
