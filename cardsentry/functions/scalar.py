@@ -26,7 +26,10 @@ def parse_iso_timestamp(text: str | Column) -> Column:
     t = _col(text)
     # Offset-free text is taken as UTC by appending 'Z', so the result does
     # not depend on the session time zone.
-    with_zone = F.when(t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the pattern has matched, an offset is present exactly when the text
+    # ends in 'Z' or its sixth character from the end is a sign.
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     parsed = F.try_to_timestamp(with_zone, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), parsed)
 

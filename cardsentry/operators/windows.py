@@ -48,7 +48,7 @@ HOURLY = WindowSpec(
         ("txn_amount_sum_1h", "sum(amount)"),
         ("txn_amount_avg_1h", "avg(amount)"),
         ("txn_amount_max_1h", "max(amount)"),
-        ("distinct_merchant_categories_1h", "cast(size(collect_set(merchant_category)) as bigint)"),
+        ("distinct_merchant_categories_1h", "count(DISTINCT merchant_category)"),
     ),
 )
 
