@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.scalar import decide
 from cardsentry.operators.ranking import exact_quantiles, running_totals
 from cardsentry.schema import FLAG_THRESHOLD
+from cardsentry.session import materialize
 
 FN_COST = 400
 FP_COST = 8
@@ -46,9 +47,12 @@ def _class_totals(scored: DataFrame, group: list[str], label: str, score: str) -
 
 def threshold_table(scored: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
     """Per group and distinct score s: pos, neg, tp and fp at `score >= s`, P and N."""
-    counts = _score_counts(scored, group, label, score)
+    # Counts per distinct score, computed once for every branch that reads them.
+    counts = materialize(_score_counts(scored, group, label, score))
     cum = running_totals(counts, group, "threshold", ["pos", "neg", "one"], descending=True)
-    totals = _class_totals(scored, group, label, score)
+    totals = counts.groupBy(*group).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("rows"), F.sum("pos").alias("P"), F.sum("neg").alias("N")
+    )
     return (
         cum.select(*group, "threshold", "pos", "neg", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
                    F.col("cum_one").alias("point"))

@@ -13,8 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.session import materialize
+
 N_BUCKETS = 256
 
+# Key of the only group when quantiles are taken over a whole table.  It is
+# computed from the row (always 0) so the optimizer keeps joins on it as
+# equi-joins instead of folding them into cross joins.
+ONE_GROUP = "_one_group"
+
+
+def one_group_key(value_col: str) -> Column:
+    return F.xxhash64(F.col(value_col)) * F.lit(0)
+
 
 def _order(c: str, descending: bool) -> Column:
     return F.col(c).desc() if descending else F.col(c).asc()
@@ -25,13 +36,15 @@ def value_buckets(df: DataFrame, group_cols: list[str], order_col: str, n_bucket
 
     Equal values always share a bucket, so ties never straddle a boundary.
     """
+    if not group_cols:
+        keyed = df.withColumn(ONE_GROUP, one_group_key(order_col))
+        return value_buckets(keyed, [ONE_GROUP], order_col, n_buckets).drop(ONE_GROUP)
     qs = [i / n_buckets for i in range(1, n_buckets)]
-    if group_cols:
-        bounds = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, qs, 10_000).alias("_bounds"))
-        joined = df.join(bounds, group_cols)
-    else:
-        # One group: the bounds are a scalar subquery, not a join.
-        joined = df.withColumn("_bounds", df.agg(F.percentile_approx(order_col, qs, 10_000)).scalar())
+    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, qs, 10_000).alias("_bounds"))
+    if group_cols == [ONE_GROUP]:
+        # A single group has a single row of bounds.
+        bounds = F.broadcast(bounds)
+    joined = df.join(bounds, group_cols)
     v = F.col(order_col)
     return joined.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
 
@@ -50,6 +63,9 @@ def running_totals(
     ties aggregated beforehand), so a row's running sum includes exactly the
     values at or before it.  Keeps `_bucket` for later lookups.
     """
+    if not group_cols:
+        keyed = df.withColumn(ONE_GROUP, one_group_key(order_col))
+        return running_totals(keyed, [ONE_GROUP], order_col, sum_cols, descending, n_buckets).drop(ONE_GROUP)
     b = value_buckets(df, group_cols, order_col, n_buckets)
     totals = b.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = (
@@ -117,39 +133,23 @@ def _interpolate(found: DataFrame, keep: list[str], value_col: str) -> DataFrame
 
 
 def _ungrouped_quantiles(df: DataFrame, value_col: str, qs: list[float]) -> DataFrame:
-    vals = df.filter(F.col(value_col).isNotNull())
-    counts = vals.groupBy(value_col).agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(counts, [], value_col, ["_c"]).withColumn("_before", F.col("cum__c") - F.col("_c"))
-    spans = cum.groupBy("_bucket").agg(F.min("_before").alias("_lo_rank"), F.max("cum__c").alias("_hi_rank"))
-    # The total and the (at most N_BUCKETS) bucket spans are scalar subqueries.
-    n = counts.agg(F.sum("_c")).scalar()
-    span_list = spans.agg(F.collect_list(F.struct("_bucket", "_lo_rank", "_hi_rank"))).scalar()
-    base = df.sparkSession.range(1).select(n.alias("n"))
-    rank = F.col("rank")
-    targets = (
-        _rank_targets(base, [], qs)
-        .withColumn("_spans", span_list)
-        .withColumn(
-            "_bucket",
-            F.filter("_spans", lambda sp: (sp["_lo_rank"] <= rank) & (rank < sp["_hi_rank"]))[0]["_bucket"],
-        )
-        .drop("_spans")
-    )
-    found = targets.join(cum.select("_bucket", value_col, "_before", "cum__c"), ["_bucket"]).where(
-        (rank >= F.col("_before")) & (rank < F.col("cum__c"))
-    )
-    return _interpolate(found, [], value_col)
+    keyed = df.withColumn(ONE_GROUP, one_group_key(value_col))
+    return _exact_quantiles(keyed, value_col, [ONE_GROUP], qs).drop(ONE_GROUP)
 
 
 def _exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: list[float]) -> DataFrame:
     vals = df.filter(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    # Counts per distinct value, read by every branch below: computed once.
+    counts = materialize(vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c")))
     cum = running_totals(counts, group_cols, value_col, ["_c"]).withColumn("_before", F.col("cum__c") - F.col("_c"))
     spans = cum.groupBy(*group_cols, "_bucket").agg(
         F.min("_before").alias("_lo_rank"), F.max("cum__c").alias("_hi_rank")
     )
     n = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
     targets = _rank_targets(n, group_cols, qs)
+    if group_cols == [ONE_GROUP]:
+        # At most N_BUCKETS spans.
+        spans = F.broadcast(spans)
     located = targets.join(spans, group_cols).where(
         (F.col("rank") >= F.col("_lo_rank")) & (F.col("rank") < F.col("_hi_rank"))
     )

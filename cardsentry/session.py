@@ -50,3 +50,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table `<data_dir>/<name>.parquet`."""
     use_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df):
+    """Compute `df` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several branches of a plan read,
+    so the input is not scanned once per branch; a lost executor re-reads the
+    written table instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
