@@ -24,6 +24,13 @@ def _with_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("fraud_rate", F.try_divide(F.col("fraud").cast("double"), F.col("labelled")))
 
 
+def risk_aggregates(events: DataFrame, key: str, duration: str) -> DataFrame:
+    """Per `key` value (as stored) and tumbling window of `duration`: volume,
+    amount, distinct cards, labelled rows, fraud and the labelled fraud rate."""
+    spec = WindowSpec(f"risk_{duration}", duration, _RISK_AGGREGATES)
+    return _with_rate(window_features(events, spec, key=key))
+
+
 def merchant_risk(events: DataFrame) -> DataFrame:
     """Per merchant (as stored) and UTC day: volume, distinct cards and labelled fraud rate."""
     d = window_features(events, DAILY_RISK, key="merchant")

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from cardsentry.operators import validate, windows
 from cardsentry.plans.features import landed_valid
@@ -106,14 +105,13 @@ def feature_backfill(
     with `batch_id` and `available_at = window_end`.  Rerunning with the same
     batch_id replaces the partitions it wrote.
     """
-    checked = validate.validate_events(txns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
-        valid = checked.filter("is_valid").drop("is_valid", "reject_reason")
-        rows = offline.stamp_batch(windows.card_features(valid), batch_id)
-        offline.write_offline(rows, store_path)
-    finally:
-        checked.unpersist()
+    # Two passes over the columnar input (quarantine, then features) cost less
+    # than caching a table of landed events.
+    checked = validate.validate_events(txns)
+    checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
+    valid = checked.filter("is_valid").drop("is_valid", "reject_reason")
+    rows = offline.stamp_batch(windows.card_features(valid), batch_id)
+    offline.write_offline(rows, store_path)
     return offline.read_offline_store(spark, store_path)
 
 
