@@ -111,6 +111,7 @@ def test_parse_events_matches_field_rules(spark):
         (None,),
         ('{"txn_id":"t4","amount":3,"merchant":"m","merchant_category":"g","timestamp":"junk"}',),
         ('{"txn_id":"t5","card_id":"caf\\u00e9","amount":"NaN","merchant":"m","merchant_category":"g","timestamp":"2025-03-05T10:00:00"}',),
+        ('{"txn_id":"t6","card_id":42,"amount":-0.0,"merchant":"m","merchant_category":"g","timestamp":"2025-03-05T10:00:00Z","is_fraud_label":1.0}',),
     ]
     raw = spark.createDataFrame(rows, "v string").select(
         F.col("v").cast("binary").alias("value"), F.current_timestamp().alias("timestamp")
@@ -121,6 +122,8 @@ def test_parse_events_matches_field_rules(spark):
     assert out["t2"].amount == 12.5 and out["t2"].is_valid and out["t2"].is_fraud_label is None
     assert out["t4"].card_id is None and out["t4"].event_time is None and not out["t4"].is_valid
     assert out["t5"].card_id == "café" and out["t5"].amount is None
+    assert out["t6"].card_id is None and out["t6"].is_fraud_label is None and not out["t6"].is_valid
+    assert str(out["t6"].amount) == "-0.0"
     nulls = [r for r in events.parse_events(raw).collect() if r.txn_id is None]
     assert len(nulls) == 2 and all(not r.is_valid for r in nulls)
 
