@@ -93,7 +93,7 @@ FROM scored GROUP BY 1, 2, 3
 
 
 def fixed_model():
-    """The reference scoring model for the bundled tables: m / (m + 20), m = hour max."""
+    """The fixed scoring model used with the bundled tables: m / (m + 20), m = the hour's max amount."""
     return ratio_model("txn_amount_max_1h", 20.0)
 
 

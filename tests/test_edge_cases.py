@@ -159,3 +159,36 @@ def test_late_update_to_old_window_does_not_replace_newer(spark, events):
     dual_write(spark, old.withColumn("txn_count_1h", F.lit(99).cast("long")), 2, f"{root}/on", f"{root}/off", now)
     rec = online.feature_records(online.read_online_table(spark, f"{root}/on")).filter("card_id = 'a'").first()
     assert rec.txn_count_1h == 1
+
+
+class _FileStore:
+    """A stand-in key-value store: each partition appends its records to a file."""
+
+    def __init__(self, folder):
+        import os
+        import uuid
+
+        self.path = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
+        self.lines = []
+
+    def set(self, key, value, expires_at):
+        self.lines.append(json.dumps({"key": key, "value": value, "expires_at": str(expires_at)}))
+
+    def flush(self):
+        with open(self.path, "a") as f:
+            for line in self.lines:
+                f.write(line + "\n")
+        self.lines = []
+
+
+def test_online_client_hook_receives_every_record(spark, events, tmp_path):
+    import glob
+
+    folder = str(tmp_path)
+    recs = online.online_records(offline.latest_per_entity(
+        windows.card_features(events).withColumn("batch_id", F.lit(0).cast("long"))
+    ), online.ts_literal("2024-01-02 01:00:00")).repartition(3)
+    online.write_online_client(recs, lambda: _FileStore(folder), chunk=1)
+    got = [json.loads(line) for p in glob.glob(f"{folder}/*.jsonl") for line in open(p)]
+    assert sorted(r["key"] for r in got) == ["features:a", "features:b"]
+    assert all(r["expires_at"].startswith("2024-01-03 01:00:00") for r in got)
