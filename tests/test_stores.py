@@ -184,3 +184,9 @@ def test_warehouse_export_appends(spark, sf0001):
     out = stores.run_warehouse_export(spark, sf0001)
     expected = duck(sf0001).execute(CARD_FEATURES_SQL).df().drop(columns=["event_date"])
     assert out.count() == len(expected)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_parse_events_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(ingest.run_parse_events(spark, data_dir), ingest.PARSE_EVENTS_SQL, data_dir)
