@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import validate, windows
 from cardsentry.plans.features import landed_valid
-from cardsentry.schema import ENTITY_KEY, FEATURE_COLUMNS, FEATURE_ROW_COLUMNS, OFFLINE_COLUMNS
+from cardsentry.schema import COLD_START_DEFAULTS, ENTITY_KEY, FEATURE_COLUMNS, FEATURE_ROW_COLUMNS, OFFLINE_COLUMNS
 from cardsentry.session import new_work_dir, read_table
 from cardsentry.sources import offline, online, warehouse
 from cardsentry.sources.dual_write import dual_write
@@ -66,6 +66,19 @@ FROM live
 """
 
 
+_VECTOR_DEFAULTS = [(c, repr(COLD_START_DEFAULTS[c])) for c in FEATURE_COLUMNS]
+
+FEATURE_VECTOR_SQL = (
+    "WITH o AS ("
+    + READ_ONLINE_SQL
+    + ")\nSELECT card_id, ["
+    + ", ".join(f"coalesce(CAST({c} AS DOUBLE), {d})" for c, d in _VECTOR_DEFAULTS)
+    + "] AS features, CAST("
+    + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c, _ in _VECTOR_DEFAULTS)
+    + " AS INTEGER) AS n_defaulted FROM o\n"
+)
+
+
 def snapshot_time():
     return online.ts_literal(SNAPSHOT_TIME)
 

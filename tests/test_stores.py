@@ -190,3 +190,9 @@ def test_warehouse_export_appends(spark, sf0001):
 def test_parse_events_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     check_against_sql(ingest.run_parse_events(spark, data_dir), ingest.PARSE_EVENTS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feature_vector_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(stores.run_feature_vector(spark, data_dir), stores.FEATURE_VECTOR_SQL, data_dir)
