@@ -196,3 +196,18 @@ def test_parse_events_matches_sql(spark, request, which):
 def test_feature_vector_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     check_against_sql(stores.run_feature_vector(spark, data_dir), stores.FEATURE_VECTOR_SQL, data_dir)
+
+
+def test_read_offline_day_prunes_partitions(spark, sf001, capsys):
+    from cardsentry.sources import offline
+
+    compacted = stores.run_offline_compaction(spark, sf001)
+    day = offline.read_offline_day(compacted, stores.OFFLINE_DAY)
+    capsys.readouterr()
+    day.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1].split("\n")[0]
+    want = stores.run_read_offline_day(spark, sf001)
+    cols = ["card_id", "window_start", "batch_id", "available_at"]
+    assert day.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(day.select(*cols)).count() == 0
