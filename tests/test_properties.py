@@ -75,3 +75,43 @@ def test_card_features_ignore_partitioning(spark, rows, parts):
                 assert _close(vx, vy)
             else:
                 assert vx == vy
+
+
+feature_version = st.tuples(
+    st.sampled_from(["a", "hot"]),
+    st.sampled_from([0, 1800, 3600, 5400, 86_400, 90_000, 172_800]),
+    st.sampled_from([0, 3600]),
+    st.integers(0, 2),
+    st.integers(1, 9),
+)
+label_time = st.tuples(st.sampled_from(["a", "hot", "cold"]), st.sampled_from([0, 1799, 1800, 3600, 86_399, 86_400, 91_000, 260_000]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(feature_version, max_size=12), st.lists(label_time, min_size=1, max_size=12))
+def test_point_in_time_join_matches_brute_force(spark, versions, labels):
+    from cardsentry.operators.asof import point_in_time_join
+    from cardsentry.schema import FEATURE_COLUMNS
+
+    feats = spark.createDataFrame(
+        [(c, START + dt.timedelta(seconds=a), START + dt.timedelta(seconds=w), b, v) for c, a, w, b, v in versions],
+        "card_id string, available_at timestamp, window_start timestamp, batch_id bigint, txn_count_1h bigint",
+    )
+    for c in FEATURE_COLUMNS[1:]:
+        feats = feats.withColumn(c, F.lit(2.0))
+    labs = spark.createDataFrame(
+        [(f"l{i}", c, START + dt.timedelta(seconds=t), 0) for i, (c, t) in enumerate(labels)],
+        "txn_id string, card_id string, event_time timestamp, is_fraud_label int",
+    )
+    got = {r.txn_id: r for r in point_in_time_join(labs, feats).collect()}
+    for i, (card, t) in enumerate(labels):
+        cands = [(a, w, b, v) for c, a, w, b, v in versions if c == card and a <= t < a + 86_400]
+        r = got[f"l{i}"]
+        if not cands:
+            assert r.feature_source == "cold_start_default" and r.txn_count_1h == 1.0
+            continue
+        best = max(cands, key=lambda x: (x[0], x[1], x[2]))
+        ties = [x for x in cands if (x[0], x[1], x[2]) == best[:3]]
+        assert r.feature_source == "offline_store"
+        assert r.txn_count_1h in {float(x[3]) for x in ties}
+        assert r.window_start == START + dt.timedelta(seconds=best[1])
