@@ -115,3 +115,20 @@ def test_point_in_time_join_matches_brute_force(spark, versions, labels):
         assert r.feature_source == "offline_store"
         assert r.txn_count_1h in {float(x[3]) for x in ties}
         assert r.window_start == START + dt.timedelta(seconds=best[1])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.integers(1, 400), st.integers(0, 60), st.integers(0, 10_000))
+def test_stratified_split_sizes(spark, n_neg, n_pos, seed):
+    from cardsentry.operators.datasets import stratified_split
+
+    rows = [(i, 1 if i < n_pos else 0) for i in range(n_neg + n_pos)]
+    df = spark.createDataFrame(rows, "row_id bigint, is_fraud_label int")
+    out = {r.row_id: (r.is_fraud_label, r.split) for r in stratified_split(df, seed=seed).collect()}
+    n = len(rows)
+    assert len(out) == n and all(s in ("train", "test") for _, s in out.values())
+    test = [lbl for lbl, s in out.values() if s == "test"]
+    assert len(test) == math.ceil(round(0.2 * n, 9))
+    for c, nc in ((0, n_neg), (1, n_pos)):
+        tc = sum(1 for lbl in test if lbl == c)
+        assert math.floor(0.2 * nc) <= tc <= math.ceil(0.2 * nc)
