@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.session import read_table
+from cardsentry.session import new_work_dir, read_table
 
 BLOCK_BYTES = 1 << 20
 
@@ -65,3 +65,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once into the session's shared folder and read it from there.
+
+    Later steps then scan the columns they need, and a lost executor reads the
+    table again instead of computing it anew.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
