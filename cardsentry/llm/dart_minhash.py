@@ -26,10 +26,12 @@ SIMILARITY = 0.8
 #: Two sets at 0.8 share none of 32 bands of 6 coordinates once in 17,000 times.
 BANDS, BAND_ROWS = 32, 6
 
-#: In buckets of up to so many sets all pairs are compared; in larger ones,
-#: sets are compared with one of them at a time, until that finds no more links.
+#: In buckets of up to so many sets all pairs are compared.
 SMALL_BUCKET = 8
 
+#: Members of a larger bucket with which sets are compared that its first one leaves apart.
+HUBS = 8
+
 _EMPTY = np.uint64(2**64 - 1)
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(18)])
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
@@ -88,7 +90,7 @@ def shingles(text: str) -> np.ndarray:
 
 
 def _sketches(texts: list[str]) -> list[tuple[int, int, np.ndarray]]:
-    """(key of the shingle set, its size, band keys) of each text."""
+    """(key of the shingle set, band keys) of each text."""
     sets = [shingles(t) for t in texts]
     sizes = np.array([len(s) for s in sets])
     element = np.concatenate(sets)
@@ -97,20 +99,20 @@ def _sketches(texts: list[str]) -> list[tuple[int, int, np.ndarray]]:
     for i in range(BAND_ROWS):
         band = mixed(band * _ODD[0] + signature[:, i::BAND_ROWS])
     keys = [int((mixed(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).view(np.int64)) for s in sets]
-    return [(k, n, b.view(np.int64) if n else b[:0].view(np.int64)) for k, n, b in zip(keys, sizes.tolist(), band)]
+    return [(k, b.view(np.int64) if n else b[:0].view(np.int64)) for k, n, b in zip(keys, sizes, band)]
 
 
 def _sketch_column(text: str) -> Column:
-    kind = pa.struct([("set_key", pa.int64()), ("n_shingles", pa.int32()), ("bands", pa.list_(pa.int64()))])
+    kind = pa.struct([("set_key", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
         for block in text_blocks(texts):
             for i in range(0, len(block), 128):
                 rows += _sketches(block[i : i + 128])
-        return pa.array([dict(zip(("set_key", "n_shingles", "bands"), r)) for r in rows], kind)
+        return pa.array([dict(zip(("set_key", "bands"), r)) for r in rows], kind)
 
-    return F.arrow_udf(sketch, "set_key long, n_shingles int, bands array<long>")(F.col(text))
+    return F.arrow_udf(sketch, "set_key long, bands array<long>")(F.col(text))
 
 
 def _shingle_column(text: str) -> Column:
@@ -172,65 +174,65 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of shingle sets that are similar enough, from all buckets that sets share."""
-    placed = sketches.select("set_key", "n_shingles", F.explode("bands").alias("bucket")).distinct()
-    order = F.struct(F.xxhash64("set_key").alias("order"), "set_key", "n_shingles")
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order).alias("hub")).filter("n > 1")
-    buckets = written(placed.join(shared, "bucket"), "buckets")
-    few = (
-        buckets.filter(F.col("n") <= SMALL_BUCKET)
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("set_key", "n_shingles")).alias("members"))
-        .select("members", F.explode("members").alias("x"))
-        .select("x", F.explode("members").alias("y"))
-    )
-    large = buckets.filter(F.col("n") > SMALL_BUCKET).drop("n")
-    links = _similar(docs, sets, _pairs(few).unionByName(_pairs(large.select(F.col("hub").alias("x"), _member().alias("y")))))
-    turn = 0
-    while not large.isEmpty():
-        turn += 1
-        known = connected_components(links)
-        large = large.drop("hub", "class").join(known.withColumnRenamed("node", "set_key"), "set_key", "left")
-        large = large.withColumn("class", F.coalesce("component", "set_key")).drop("component")
-        order = F.struct(F.xxhash64("set_key", F.lit(turn)).alias("order"), "set_key", "n_shingles", "class")
-        mixed_buckets = (
-            large.groupBy("bucket")
-            .agg(F.min(order).alias("hub"), F.min("class").alias("a"), F.max("class").alias("b"))
-            .filter("a != b")
-            .drop("a", "b")
-        )
-        large = written(large.join(written(mixed_buckets, "hubs"), "bucket"), "large-buckets")
-        across = large.filter(F.col("hub.class") != F.col("class"))
-        more = _similar(docs, sets, _pairs(across.select(F.col("hub").alias("x"), _member().alias("y"))))
+    """Pairs of shingle sets that are similar enough, from all buckets that sets share.
+
+    In a large bucket every set is compared with the bucket's smallest key.
+    Sets that this leaves apart from it, few where the bucket is one group of
+    copies, are compared with more of its members and then form smaller buckets
+    among themselves, until that finds no new link.
+    """
+    members = sketches.select("set_key", F.explode("bands").alias("bucket")).distinct()
+    buckets = _shared(members)
+    links = _similar(docs, sets, _within(buckets))
+    large = buckets.filter(F.col("n") > SMALL_BUCKET)
+    # The smallest key after flipping some bits is another member for every pattern of bits.
+    patterns = [F.xxhash64(F.lit(i)) for i in range(HUBS)]
+    others = large.groupBy("bucket").agg(F.array(*(F.min(F.col("set_key").bitwiseXOR(x)).bitwiseXOR(x) for x in patterns)).alias("others"))
+    strays = _apart(large, links)
+    pairs = strays.join(others, "bucket").select("set_key", F.explode("others").alias("other"))
+    while not strays.isEmpty():
+        buckets = _shared(strays.select("set_key", "bucket"))
+        more = _similar(docs, sets, pairs.unionByName(_within(buckets)))
         if more.isEmpty():
             break
         links = links.unionByName(more)
+        strays = _apart(buckets.filter(F.col("n") > SMALL_BUCKET), links)
+        pairs = pairs.limit(0)
     return links
 
 
-def _member() -> Column:
-    return F.struct("set_key", "n_shingles")
+def _shared(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one set, with its size and smallest key."""
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_key").alias("hub")).filter("n > 1")
+    return written(members.join(shared, "bucket"), "buckets")
 
 
-def _pairs(xy: DataFrame) -> DataFrame:
-    """Distinct pairs a < b whose sizes allow the similarity."""
-    smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (
-        xy.filter((F.col("x.set_key") != F.col("y.set_key")) & (smaller >= SIMILARITY * larger))
-        .select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b"))
-        .distinct()
-    )
+def _within(buckets: DataFrame) -> DataFrame:
+    """(set_key, other): all pairs of small buckets, and each member of a large one with its hub."""
+    small = buckets.filter(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("set_key").alias("all"))
+    pairs = small.select("all", F.explode("all").alias("set_key")).select("set_key", F.explode("all").alias("other"))
+    return pairs.unionByName(buckets.filter(F.col("n") > SMALL_BUCKET).select("set_key", F.col("hub").alias("other")))
+
+
+def _apart(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large buckets that links don't join with their hub."""
+    if large.isEmpty():
+        return large
+    classes = connected_components(links)
+    of_hub = classes.select(F.col("node").alias("hub"), F.col("component").alias("hub_class"))
+    placed = large.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").join(of_hub, "hub", "left")
+    own, hubs = F.coalesce("component", "set_key"), F.coalesce("hub_class", "hub")
+    return written(placed.filter(own != hubs).select("set_key", "bucket"), "strays")
 
 
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose shingles, taken from the texts again, are similar enough."""
-    pairs = written(pairs, "pairs")
+    """The pairs (a, b) of different sets whose shingles, taken from the texts again, are similar enough."""
+    pairs = pairs.filter("set_key != other").select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b"))
+    pairs = written(pairs.distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(sets, "set_key")
     wanted = written(wanted.select("set_key", "first.identity"), "compared-sets")
     texts = docs.select(_identity().alias("identity"), "text").join(wanted, "identity")
-    packed = texts.select("set_key", _shingle_column("text").alias("shingles"))
-    packed = written(packed, "compared-shingles").dropDuplicates(["set_key"])
-    packed = written(packed, "compared-once")
+    packed = written(texts.select("set_key", _shingle_column("text").alias("shingles")), "compared-shingles")
     left = packed.select(F.col("set_key").alias("a"), F.col("shingles").alias("in_a"))
     right = packed.select(F.col("set_key").alias("b"), F.col("shingles").alias("in_b"))
     alike = F.arrow_udf(_jaccard, "double")(F.col("in_a"), F.col("in_b"))
