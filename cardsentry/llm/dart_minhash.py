@@ -233,6 +233,8 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = written(wanted.select("set_key", "first.identity"), "compared-sets")
     texts = docs.select(_identity().alias("identity"), "text").join(wanted, "identity")
     packed = written(texts.select("set_key", _shingle_column("text").alias("shingles")), "compared-shingles")
+    if packed.count() > wanted.count():  # rows that repeat a doc_id bring their text again
+        packed = written(packed.dropDuplicates(["set_key"]), "compared-once")
     left = packed.select(F.col("set_key").alias("a"), F.col("shingles").alias("in_a"))
     right = packed.select(F.col("set_key").alias("b"), F.col("shingles").alias("in_b"))
     alike = F.arrow_udf(_jaccard, "double")(F.col("in_a"), F.col("in_b"))
