@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,38 +61,42 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     counts as empty.  Older columns of these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    split = docs.withColumns(
+    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    return docs.withColumns(
         {
-            "_words": F.regexp_extract_all(whole, F.lit(r"[^ \t-\r]+"), F.lit(0)),
-            "_lines": F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
-        }
-    )
-    runs = F.when(
-        F.size("_words") >= 3,
-        F.transform(
-            F.sequence(F.lit(0), F.size("_words") - 3),
-            lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)),
-        ),
-    )
-    counted = split.withColumns(
-        {
-            "_runs": runs,
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+            "n_words": F.regexp_count(whole, F.lit(r"[^ \t-\r]+")).cast("long"),
+            "word_chars": (F.length(whole) - F.regexp_count(whole, F.lit(r"[ \t-\r]"))).cast("long"),
             "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long"),
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")).cast("long"),
             "n_shouts": F.regexp_count(whole, F.lit("[!?]")).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+            "n_lines": F.size(lines).cast("long"),
+            "n_dup_lines": _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+            "n_repeat_words": _repeat_words(whole).cast("long"),
         }
     )
-    repeated = F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), _words_in_repeats(F.col("_runs")))
-    return counted.withColumn("n_repeat_words", F.coalesce(repeated, F.lit(0)).cast("long")).drop("_words", "_lines", "_runs")
 
 
-def _words_in_repeats(runs: Column) -> Column:
-    """How many words lie in a run whose hash comes again: equal hashes are neighbours once sorted."""
-    placed = F.array_sort(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression over a value that is computed once for each row.
+
+    Inside a function over array elements, a column may be put in by its own
+    definition and computed for every element; a lambda's argument is not.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeat_words(text: Column) -> Column:
+    """How many words lie in a run of three whose hash the text holds again."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - 3)
+        runs = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(3))))
+        return F.when(F.size(words) >= 3, runs)
+
+    def in_repeats(runs: Column) -> Column:
+        # Equal hashes are neighbours once sorted.
+        placed = F.array_sort(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), _bound(placed, count)).otherwise(0)
 
     def count(ordered: Column) -> Column:
         again = F.filter(
@@ -101,8 +106,8 @@ def _words_in_repeats(runs: Column) -> Column:
         )
         return F.size(F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(*(x["at"] + i for i in range(3)))))))
 
-    # The sorted array is bound to a name by way of an array of one.
-    return F.get(F.transform(F.array(placed), count), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(r"[^ \t-\r]+"), F.lit(0))
+    return F.coalesce(_bound(_bound(words, hashes), in_repeats), F.lit(0))
 
 
 def with_shares(counted: DataFrame) -> DataFrame:
