@@ -74,3 +74,14 @@ def usable_number(c: str | Column) -> Column:
 
 def epoch_micros(c: str | Column) -> Column:
     return F.unix_micros(_col(c))
+
+
+def complete_object(text: Column) -> Column:
+    """The text if it is one complete JSON object and nothing else, else NULL.
+
+    Parsers stop at the end of the first value; inside brackets, text that
+    follows it is an error or a second element.
+    """
+    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.schema_of_variant(F.variant_get(doc, "$[0]", "variant"))
+    return F.when(first.startswith("OBJECT") & F.variant_get(doc, "$[1]", "variant").isNull(), text)

@@ -10,6 +10,8 @@ work is split, never what is summed.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,31 +105,32 @@ def exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str], qs: li
 
 
 def _rank_targets(base: DataFrame, keep: list[str], qs: list[float]) -> DataFrame:
-    """For each q, the two ranks around position (n - 1) * q."""
-    targets = base.select(*keep, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
-    pos = (F.col("n") - 1) * F.col("q")
-    return targets.withColumn("_pos", pos).select(
-        *keep,
-        "n",
-        "q",
-        "_pos",
-        F.explode(
-            F.array(
-                F.struct(F.lit("lo").alias("side"), F.floor(pos).cast("long").alias("rank")),
-                F.struct(F.lit("hi").alias("side"), F.ceil(pos).cast("long").alias("rank")),
-            )
-        ).alias("_t"),
-    ).select(*keep, "n", "q", "_pos", "_t.side", "_t.rank")
+    """For each q, the two ranks around position (n - 1) * q and how far it lies between them.
+
+    Positions are worked out in whole numbers: in doubles, one that is a whole
+    rank can come out just below it.
+    """
+    parts = [(q, Fraction(str(q)).limit_denominator(10**6)) for q in map(float, qs)]
+    each = F.array(*(F.struct(F.lit(q).alias("q"), F.lit(f.numerator).alias("up"), F.lit(f.denominator).alias("down")) for q, f in parts))
+    targets = base.select(*keep, "n", F.explode(each).alias("_q")).select(*keep, "n", "_q.*")
+    scaled = (F.col("n") - 1) * F.col("up")
+    left = scaled % F.col("down")
+    rank = ((scaled - left) / F.col("down")).cast("long")
+    sides = F.array(
+        F.struct(F.lit("lo").alias("side"), rank.alias("rank")),
+        F.struct(F.lit("hi").alias("side"), (rank + (left > 0).cast("long")).alias("rank")),
+    )
+    placed = targets.select(*keep, "n", "q", (left / F.col("down")).alias("_between"), F.explode(sides).alias("_t"))
+    return placed.select(*keep, "n", "q", "_between", "_t.side", "_t.rank")
 
 
 def _interpolate(found: DataFrame, keep: list[str], value_col: str) -> DataFrame:
-    sides = found.groupBy(*keep, "n", "q", "_pos").agg(
+    sides = found.groupBy(*keep, "n", "q", "_between").agg(
         F.max(F.when(F.col("side") == "lo", F.col(value_col))).alias("_lo"),
         F.max(F.when(F.col("side") == "hi", F.col(value_col))).alias("_hi"),
     )
-    frac = F.col("_pos") - F.floor("_pos")
     value = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
-        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac
+        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_between")
     )
     return sides.select(*keep, "n", "q", value.alias("value"))
 

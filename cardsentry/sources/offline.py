@@ -104,18 +104,12 @@ def compact_offline(source: DataFrame, store_path: str, staging_path: str) -> Da
 
     The compacted rows are first written to `staging_path`, which cuts the
     lineage to the source (the source may be the store itself), then they
-    replace the `event_date` partitions they belong to.  Partitions without
-    rows are left alone.  Running it twice gives the same table.
+    replace the (event_date, batch_id) partitions they belong to, so the store
+    keeps one layout and takes further batches.  A partition whose every row is
+    superseded is left to the store's retention; reads through `latest_versions`
+    pass over it.  Returns the store as it lies.
     """
     spark = source.sparkSession
     latest_versions(source).select(*OFFLINE_COLUMNS).write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(OFFLINE_SCHEMA).parquet(staging_path)
-    (
-        staged.select(*OFFLINE_COLUMNS)
-        .repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(store_path)
-    )
-    return spark.read.schema(OFFLINE_SCHEMA).parquet(store_path).select(*OFFLINE_COLUMNS)
+    write_offline(spark.read.schema(OFFLINE_SCHEMA).parquet(staging_path), store_path)
+    return read_offline_store(spark, store_path)

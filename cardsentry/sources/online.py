@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsentry.functions.scalar import parse_iso_timestamp
+from cardsentry.functions.scalar import complete_object, parse_iso_timestamp
 from cardsentry.schema import (
     COLD_START_DEFAULTS,
     COUNT_FEATURES,
@@ -88,7 +88,8 @@ def online_records(
 
 def decode_payload(payload: str | Column) -> list[Column]:
     """The eight feature columns and `updated_at` of a payload (NULL when unusable)."""
-    p = F.from_json(F.col(payload) if isinstance(payload, str) else payload, _PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    text = complete_object(F.col(payload) if isinstance(payload, str) else payload)
+    p = F.from_json(text, _PAYLOAD_SCHEMA, _JSON_OPTIONS)
     cols = []
     for c in FEATURE_COLUMNS:
         v = p[c]
