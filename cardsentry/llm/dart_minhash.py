@@ -29,8 +29,11 @@ BANDS, BAND_ROWS = 32, 6
 #: In buckets of up to so many sets all pairs are compared.
 SMALL_BUCKET = 8
 
-#: Members of a larger bucket with which sets are compared that its first one leaves apart.
-HUBS = 8
+#: Sets, and bytes of their shingles, in a block of a large bucket's members.
+BLOCK_SETS, BLOCK_BYTES = 512, 4 << 20
+
+#: Shingles that two blocks are compared by at once.
+COLUMNS = 4096
 
 _EMPTY = np.uint64(2**64 - 1)
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(18)])
@@ -161,11 +164,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         sketches.groupBy("set_key").agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "identity")).alias("first"),
             F.count("*").alias("rows"),
+            F.first("bands").alias("bands"),
         ),
         "shingle-sets",
     )
-    links = _links(docs, sketches, sets)
-    joined = sets.join(connected_components(links), F.col("set_key") == F.col("node"), "left")
+    links = _links(docs, sets)
+    joined = sets.drop("bands").join(connected_components(links), F.col("set_key") == F.col("node"), "left")
     joined = joined.withColumn("root", F.coalesce("component", "set_key"))
     classes = joined.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("class_size"))
     classes = classes.select("root", F.col("first.doc_id").alias("class_id"), F.col("first.identity").alias("keeper"), "class_size")
@@ -173,74 +177,140 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     return sketches.select("doc_id", "identity", "set_key").join(of_set, "set_key").drop("set_key")
 
 
-def _links(docs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of shingle sets that are similar enough, from all buckets that sets share.
+def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of shingle sets whose components are the classes of near duplicates.
 
-    In a large bucket every set is compared with the bucket's smallest key.
-    Sets that this leaves apart from it, few where the bucket is one group of
-    copies, are compared with more of its members and then form smaller buckets
-    among themselves, until that finds no new link.
+    In small buckets all pairs are compared.  In a large one every set is
+    compared with the bucket's hub, the set that most others share buckets with,
+    as an original does among its copies.  Sets that this leaves apart from the
+    hub's class are compared with all other members, in blocks.
     """
-    members = sketches.select("set_key", F.explode("bands").alias("bucket")).distinct()
-    buckets = _shared(members)
-    links = _similar(docs, sets, _within(buckets))
-    large = buckets.filter(F.col("n") > SMALL_BUCKET)
-    # The smallest key after flipping some bits is another member for every pattern of bits.
-    patterns = [F.xxhash64(F.lit(i)) for i in range(HUBS)]
-    others = large.groupBy("bucket").agg(F.array(*(F.min(F.col("set_key").bitwiseXOR(x)).bitwiseXOR(x) for x in patterns)).alias("others"))
-    strays = _apart(large, links)
-    pairs = strays.join(others, "bucket").select("set_key", F.explode("others").alias("other"))
-    while not strays.isEmpty():
-        buckets = _shared(strays.select("set_key", "bucket"))
-        more = _similar(docs, sets, pairs.unionByName(_within(buckets)))
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        strays = _apart(buckets.filter(F.col("n") > SMALL_BUCKET), links)
-        pairs = pairs.limit(0)
-    return links
-
-
-def _shared(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one set, with its size and smallest key."""
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_key").alias("hub")).filter("n > 1")
-    return written(members.join(shared, "bucket"), "buckets")
-
-
-def _within(buckets: DataFrame) -> DataFrame:
-    """(set_key, other): all pairs of small buckets, and each member of a large one with its hub."""
-    small = buckets.filter(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("set_key").alias("all"))
-    pairs = small.select("all", F.explode("all").alias("set_key")).select("set_key", F.explode("all").alias("other"))
-    return pairs.unionByName(buckets.filter(F.col("n") > SMALL_BUCKET).select("set_key", F.col("hub").alias("other")))
-
-
-def _apart(large: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of large buckets that links don't join with their hub."""
-    if large.isEmpty():
-        return large
+    members = sets.select("set_key", F.explode("bands").alias("bucket"))
+    counts = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_key").alias("a"), F.max("set_key").alias("b"))
+    counts = written(counts.filter("n > 1"), "buckets")
+    shared = written(members.join(counts.filter("n > 2").select("bucket", "n"), "bucket"), "bucket-members")
+    small = shared.filter(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("set_key").alias("all"))
+    small = small.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
+    groups = _hub_groups(shared.filter(F.col("n") > SMALL_BUCKET))
+    pairs = counts.filter("n = 2").select("a", "b").unionByName(small)
+    pairs = pairs.unionByName(groups.select(F.col("hub").alias("a"), F.col("set_key").alias("b"))).filter("a != b")
+    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    compared = _packed_shingles(docs, sets, pairs)
+    links = _similar(pairs, compared)
+    if groups.isEmpty():
+        return links
     classes = connected_components(links)
     of_hub = classes.select(F.col("node").alias("hub"), F.col("component").alias("hub_class"))
-    placed = large.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").join(of_hub, "hub", "left")
-    own, hubs = F.coalesce("component", "set_key"), F.coalesce("hub_class", "hub")
-    return written(placed.filter(own != hubs).select("set_key", "bucket"), "strays")
+    placed = groups.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").join(of_hub, "hub", "left")
+    apart = F.coalesce("component", "set_key") != F.coalesce("hub_class", "hub")
+    placed = written(placed.select("hub", "set_key", apart.alias("apart")), "placed-members")
+    return classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_links_in_blocks(placed, compared))
+
 
+def _hub_groups(large: DataFrame) -> DataFrame:
+    """(hub, set_key): the members of all large buckets that have the same hub."""
+    weights = large.groupBy("set_key").agg(F.sum("n").alias("weight"))
+    heaviest = F.max(F.struct("weight", "set_key"))["set_key"]
+    hubs = written(large.join(weights, "set_key").groupBy("bucket").agg(heaviest.alias("hub")), "hubs")
+    return written(large.join(hubs, "bucket").select("hub", "set_key").distinct(), "hub-groups")
 
-def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of different sets whose shingles, taken from the texts again, are similar enough."""
-    pairs = pairs.filter("set_key != other").select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b"))
-    pairs = written(pairs.distinct(), "pairs")
+
+def _packed_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(set_key, shingles) of every set in a pair, taken from one of its texts again."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(sets, "set_key")
     wanted = written(wanted.select("set_key", "first.identity"), "compared-sets")
     texts = docs.select(_identity().alias("identity"), "text").join(wanted, "identity")
     packed = written(texts.select("set_key", _shingle_column("text").alias("shingles")), "compared-shingles")
     if packed.count() > wanted.count():  # rows that repeat a doc_id bring their text again
         packed = written(packed.dropDuplicates(["set_key"]), "compared-once")
+    return packed
+
+
+def _similar(pairs: DataFrame, packed: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingles are similar enough."""
     left = packed.select(F.col("set_key").alias("a"), F.col("shingles").alias("in_a"))
     right = packed.select(F.col("set_key").alias("b"), F.col("shingles").alias("in_b"))
     alike = F.arrow_udf(_jaccard, "double")(F.col("in_a"), F.col("in_b"))
     return written(pairs.join(left, "a").join(right, "b").filter(alike >= SIMILARITY).select("a", "b"), "links")
 
 
+def _links_in_blocks(placed: DataFrame, packed: DataFrame) -> DataFrame:
+    """Links between the members `apart` from their hub's class and all members of its group.
+
+    Both are dealt into blocks of bounded size; a pair of blocks is one piece of
+    work and gives at most one link for each of its sets.
+    """
+
+    def blocks(size: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(size) / BLOCK_BYTES), F.ceil(F.count(size) / BLOCK_SETS)).cast("int")
+
+    def in_block(n: str) -> Column:
+        return F.pmod(F.xxhash64("set_key"), F.col(n)).cast("int")
+
+    size = packed.select("set_key", F.octet_length("shingles").alias("size"))
+    sizes = placed.join(size, "set_key").groupBy("hub")
+    sizes = sizes.agg(blocks(F.col("size")).alias("blocks"), blocks(F.when(F.col("apart"), F.col("size"))).alias("apart_blocks"))
+    sizes = written(sizes.filter("apart_blocks > 0"), "group-sizes")
+    members = placed.join(sizes, "hub").join(packed, "set_key")
+    block = F.collect_list(F.struct("set_key", "shingles"))
+    theirs = members.groupBy("hub", in_block("blocks").alias("block")).agg(block.alias("theirs"))
+    own = members.filter("apart").groupBy("hub", "blocks", in_block("apart_blocks").alias("own_block")).agg(block.alias("own"))
+    own = own.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "own")
+
+    def link(batches):
+        for batch in batches:
+            for own, theirs in zip(batch["own"], batch["theirs"]):
+                a, b = _join_similar(*_unpacked(own), *_unpacked(theirs))
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return written(own.join(theirs, ["hub", "block"]).select("own", "theirs").mapInArrow(link, "a long, b long"), "block-links")
+
+
+def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+    keys, packed = block.values.field("set_key"), block.values.field("shingles")
+    return keys.to_numpy(), [np.frombuffer(x.as_py(), np.uint32) for x in packed]
+
+
+def _join_similar(a_keys, a_sets, b_keys, b_sets) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what chains of similar sets between two blocks join: each set with one of its chain."""
+    near = _similarities(a_sets, b_sets) >= SIMILARITY
+    keys = np.concatenate([a_keys, b_keys])
+    last = len(keys)
+    a, b = np.arange(len(a_keys)), np.arange(len(a_keys), last)
+    while True:
+        next_b = np.minimum(b, np.where(near, a[:, None], last).min(axis=0))
+        next_a = np.minimum(a, np.where(near, next_b[None], last).min(axis=1))
+        if (next_a == a).all() and (next_b == b).all():
+            break
+        a, b = next_a, next_b
+    chain = keys[np.concatenate([a, b])]
+    return keys[keys != chain], chain[keys != chain]
+
+
+def _similarities(a_sets: list[np.ndarray], b_sets: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of each set in one list with each in the other."""
+    sizes = [np.fromiter(map(len, sets), np.int64, len(sets)) for sets in (a_sets, b_sets)]
+    flat = [np.concatenate(sets) for sets in (a_sets, b_sets)]
+    both = np.intersect1d(*flat)
+    places = []
+    for elements, n in zip(flat, sizes):
+        column = np.minimum(np.searchsorted(both, elements), max(len(both) - 1, 0))
+        held = both[column] == elements if len(both) else np.zeros(len(elements), bool)
+        row, column = np.repeat(np.arange(len(n)), n)[held], column[held]
+        order = np.argsort(column, kind="stable")
+        places.append((row[order], column[order]))
+    common = np.zeros((len(a_sets), len(b_sets)), np.float32)
+    for begin in range(0, len(both), COLUMNS):
+        holds = []
+        for (row, column), n in zip(places, sizes):
+            x, y = np.searchsorted(column, [begin, begin + COLUMNS])
+            table = np.zeros((len(n), COLUMNS), np.float32)
+            table[row[x:y], column[x:y] - begin] = 1
+            holds.append(table)
+        common += holds[0] @ holds[1].T
+    return common / np.maximum(sizes[0][:, None] + sizes[1][None] - common, 1)
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one row of each class of near duplicates, that of its smallest doc_id."""
     classes = near_duplicate_classes(docs)
