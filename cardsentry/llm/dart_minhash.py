@@ -32,6 +32,9 @@ SMALL_BUCKET = 8
 #: Sets, and bytes of their shingles, in a block of a large bucket's members.
 BLOCK_SETS, BLOCK_BYTES = 512, 4 << 20
 
+#: Bits of the largest bitmap that is broadcast: 32 MB.
+MOST_BITS = 1 << 28
+
 #: Shingles that two blocks are compared by at once.
 COLUMNS = 4096
 
@@ -219,13 +222,28 @@ def _packed_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> Data
     """(set_key, shingles) of every set in a pair, taken from one of its texts again."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(sets, "set_key")
     wanted = written(wanted.select("set_key", "first.identity"), "compared-sets")
-    texts = docs.select(_identity().alias("identity"), "text").join(wanted, "identity")
+    texts = _likely_in(docs.select(_identity().alias("identity"), "text"), wanted).join(wanted, "identity")
     packed = written(texts.select("set_key", _shingle_column("text").alias("shingles")), "compared-shingles")
     if packed.count() > wanted.count():  # rows that repeat a doc_id bring their text again
         packed = written(packed.dropDuplicates(["set_key"]), "compared-once")
     return packed
 
 
+def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose identity is in `wanted`, and a few others: most texts then need no shuffle.
+
+    Each wanted identity sets a bit of a bitmap with 16 bits for each of them, up
+    to MOST_BITS; only the bitmap is broadcast.  Beyond that more others stay.
+    """
+    bits = min(MOST_BITS, 1 << max(15, (16 * wanted.count()).bit_length()))
+    at = F.pmod("identity", F.lit(bits)) + 1  # bitmap positions count from 1
+    part, place = F.bitmap_bucket_number(at), F.bitmap_bit_position(at)
+    bitmap = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return rows.join(F.broadcast(bitmap), part == F.col("_part")).filter(is_set).drop("_part", "_bitmap")
+
+
 def _similar(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingles are similar enough."""
     left = packed.select(F.col("set_key").alias("a"), F.col("shingles").alias("in_a"))

@@ -130,6 +130,26 @@ def test_near_duplicates_join_copies_only(odd_docs, no_docs):
     assert dart_minhash.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_large_groups_of_copies_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(dart_minhash, "BLOCK_SETS", 16)
+    chosen, texts = random.Random(8), []
+    for _ in range(120):  # each copy has up to five words of the original replaced
+        words = _prose(5, 120).split()
+        for _ in range(chosen.randrange(6)):
+            words[chosen.randrange(120)] = f"new{chosen.randrange(10**6)}"
+        texts.append(" ".join(words))
+    runs = [{tuple(t.split()[i : i + 5]) for i in range(116)} for t in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicate_classes(docs).collect()}
+    assert 1 < len(set(expected)) < 100 and [found[i] for i in range(len(texts))] == expected
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     values = np.random.default_rng(1)
     element = values.integers(0, 2**63, 60).astype(np.uint64)
