@@ -1,7 +1,7 @@
 """Licence notices in documents, found exactly and with a few edits.
 
-Exact phrases are looked up in the normalised words.  Longer notices may carry
-edits: a notice with at most k edits holds one of its k + 1 pieces unchanged, so
+Exact phrases are looked up in the normalised words.  Notices, and phrases that
+stand outside one, may carry edits: a notice with at most k edits holds one of its k + 1 pieces unchanged, so
 one pass over the text for all pieces finds every candidate place, and bounded
 fuzzy matching of the notice there confirms it and gives its span.
 """
@@ -41,9 +41,11 @@ NOTICES = (
     ("gnu affero general public license", "agpl-3"),
     ("redistribution and use in source and binary forms", "bsd"),
     ("mozilla public license version 2 0", "mpl-2"),
+    ("all rights reserved", "all-rights-reserved"),
 )
 
-#: One edit is allowed for each so many characters of a notice.
+#: One edit is allowed for each so many characters of a notice.  Shorter ones must
+#: be exact: "cc by nd", another licence, is one edit away from "cc by nc".
 CHARS_PER_EDIT = 15
 
 #: A-Z in lower case, every other ASCII character but a-z and 0-9 a space.
@@ -66,7 +68,7 @@ class Notice:
 
     @property
     def edits(self) -> int:
-        return max(1, len(self.text) // CHARS_PER_EDIT)
+        return len(self.text) // CHARS_PER_EDIT
 
     @cached_property
     def pattern(self) -> regex.Pattern:
@@ -79,7 +81,11 @@ class Notice:
         return [(self.text[a:b], b) for a, b in zip(cuts, cuts[1:])]
 
 
-@lru_cache(maxsize=1)
+def _digits(text: str) -> str:
+    return "".join(filter(str.isdigit, text))
+
+
+@lru_cache(maxsize=2)
 def _seeds(notices: tuple[tuple[str, str], ...]) -> ahocorasick.Automaton:
     by_piece: dict[str, list[tuple[Notice, int]]] = {}
     for text, label in notices:
@@ -93,10 +99,11 @@ def _seeds(notices: tuple[tuple[str, str], ...]) -> ahocorasick.Automaton:
     return automaton
 
 
-def find_notices(text: str, notices=NOTICES) -> list[tuple[str, int, int, int, float]]:
+def find_notices(text: str, notices=NOTICES, same_digits: bool = False) -> list[tuple[str, int, int, int, float]]:
     """(label, begin, end, edits, likeness) of each notice in a normalised text.
 
     Where notices overlap, the one with the fewest edits for its length stays.
+    With `same_digits` edits may not touch digits, so versions stay apart.
     """
     found, searched = [], {}
     for end, uses in _seeds(notices).iter(text):
@@ -107,7 +114,7 @@ def find_notices(text: str, notices=NOTICES) -> list[tuple[str, int, int, int, f
             match = notice.pattern.search(
                 text, max(0, begin - notice.edits), begin + len(notice.text) + notice.edits
             )
-            if match:
+            if match and not (same_digits and _digits(match[0]) != _digits(notice.text)):
                 searched[notice] = match.end()
                 edits = sum(match.fuzzy_counts)
                 found.append((edits / len(notice.text), match.start(), match.end(), notice.label, edits))
@@ -130,6 +137,9 @@ def scan_text(text: str, phrases=PHRASES, notices=NOTICES) -> dict:
             base.add(label)
             at = plain.find(f" {phrase} ", at + 1)
     fuzzy = find_notices(plain, notices)
+    spans = [(begin, end) for _, begin, end, *_ in fuzzy]
+    fuzzy += [x for x in find_notices(plain, phrases, same_digits=True) if all(x[2] <= b or x[1] >= e for b, e in spans)]
+    fuzzy.sort(key=lambda x: x[1])
     return {
         "n_words": len(words),
         "n_base": len(places),
@@ -180,7 +190,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", output: str = "licenses")
 
     n_words: words of the text; n_base, first_word, last_word, base_labels:
     places of the exact phrases, their smallest and largest first word and
-    their labels; notices: every notice found, edits allowed, with its first
+    their labels; notices: every notice or phrase found, edits allowed, with its first
     word and the word after its last; labels: those of both; score: 1 for an
     exact phrase, else the likeness of the best notice, 0 without one.  A null
     text counts as empty: no words, no places, empty labels, score 0.  Rows

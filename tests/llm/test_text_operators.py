@@ -70,6 +70,22 @@ def test_license_scan_finds_exact_and_edited_notices(odd_docs, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),  # made up for the test
+    [
+        ("Distributed under the MIT Licence.", "mit"),
+        ("available under the mit licence", "mit"),
+        ("See the Apache Licence, version 2.0", "apache-2"),
+        ("See the Apache License, version 1.1", ""),
+        ("a cc by new stone", ""),
+        ("(c) Rain and River. All rights reserved.", "all-rights-reserved"),
+    ],
+)
+def test_edited_phrases_need_no_lead_in(text, labels):
+    found = license_scan.scan_text(text)
+    assert found["labels"] == labels and (found["score"] > 0.9) == bool(labels)
+
+
 def test_edited_notices_equal_a_search_without_seeds():
     chosen = random.Random(4)
     notice = license_scan.Notice(*license_scan.NOTICES[0])
