@@ -1,15 +1,19 @@
-"""Text probabilities from mixed predictions of single bits.
+"""Text probabilities from mixed predictions of single bits, and from the word before.
 
 A word is spelt as bytes and a byte as eight yes-or-no questions.  Five
-contexts, the last one to four bytes and the word so far, each predict the next
-bit from how often it was 0 and 1 after them in the training texts.  A gate
-picks the weights that add the predictions up in the logistic domain, and a
-last table corrects the sum by what came true at such sums before.
-
-Counts cover all training texts and are gathered per distinct word, as counts
-of a bit in a context are sums.  Weights and corrections are learned online,
-each word predicted from counts without one of its own occurrences.  When texts
-are scored everything stands still, so a text's score depends on no other row.
+contexts, the last one to four bytes, across word ends, and the word so far,
+each predict the next bit from how often it was 0 and 1 after them in the
+training texts.  A gate picks the weights that add the predictions up in the
+logistic domain, and a last table corrects the sum by what came true at such
+sums before.  What followed the previous word in the training texts is then
+weighed against this spelling.
+
+All counts are exact and grow with the texts.  Only a word's first three bytes
+can see what stands before it: the rest is computed once for each distinct word,
+the first bytes and the previous word in the order of each text.  Weights and
+corrections are learned online, each bit predicted from counts without one of
+its own occurrences.  When texts are scored everything stands still, so a
+text's score depends on no other row.
 """
 
 from __future__ import annotations
@@ -20,52 +24,75 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.texts import lower_words, mixed, read_documents, text_blocks, written
 
-CONTEXTS = 5
-SLOT_BITS = 19
-SLOTS = 1 << SLOT_BITS
-
-#: Slots travel in chunks when the counts of several tasks are added.
-CHUNK = 1 << 13
-
-#: Tasks that count and fit; each emits at most CONTEXTS * SLOTS pairs of counts.
-LEARNERS = 12
+#: Contexts of one to ORDERS bytes, and the word so far.
+ORDERS = 4
+CONTEXTS = ORDERS + 1
 
 #: Texts are packed with a dictionary of their words in blocks of about so many bytes.
 PACK_BYTES = 24 << 20
 
-#: Words spelt out at once, and the bytes they may have.
+#: Words are spelt out at once up to about so many bytes.
 SPELL_BYTES = 1 << 18
 
+#: The spelling counts as much as so many occurrences of the previous word.
+SPELLING_WEIGHT = 200.0
+
 GATES = 4 * (CONTEXTS + 1)
 _BUCKETS = 33
-_KEYS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_BYTE = np.uint64(8)
+_LAST_4, _LAST_5 = np.uint64(2**32 - 1), np.uint64(2**40 - 1)
+_TEXT_START = np.uint64(0x0A0A0A0A)
+
+
+class ByteContexts:
+    """How often which byte followed which bytes, from runs of five bytes as numbers."""
+
+    def __init__(self, grams: np.ndarray, times: np.ndarray):
+        self.levels = []
+        for order in range(1, ORDERS + 1):
+            keys, at = np.unique(grams & _low_bytes(order + 1), return_inverse=True)
+            self.levels.append((keys, np.r_[0.0, np.cumsum(np.bincount(at, times, len(keys)))]))
+
+    def seen(self, grams: np.ndarray) -> np.ndarray:
+        """By context, and for 0 to 8 bits: how often the last byte's first bits followed the bytes before."""
+        out = np.empty((ORDERS, 9, len(grams)))
+        for i, (keys, total) in enumerate(self.levels):
+            value = grams & _low_bytes(i + 2)
+            for bits in range(9):
+                rest = np.uint64(8 - bits)
+                low = value >> rest << rest
+                out[i, bits] = total[np.searchsorted(keys, low + (np.uint64(1) << rest))] - total[np.searchsorted(keys, low)]
+        return out
+
+
+def _low_bytes(n: int) -> np.uint64:
+    return np.uint64((1 << 8 * n) - 1)
 
 
 @dataclass
 class BitModel:
-    """Counts of 0 and 1 by context and slot, mixing weights by gate and corrections by gate and sum."""
+    """Mixing weights by gate and corrections by gate and sum."""
 
-    counts: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((GATES, CONTEXTS), 0.3))
     outcomes: np.ndarray = field(default_factory=lambda: np.zeros((2, GATES * _BUCKETS)))
+    steps: int = 0
 
-    def inputs(self, slots: np.ndarray, bit: np.ndarray, without: float) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(self, seen: np.ndarray, place: int, bit: np.ndarray, without: float) -> tuple[np.ndarray, np.ndarray]:
         """Each context's log-odds of a 1 and the gate; `without` takes own occurrences off the counts."""
-        odds = np.empty((CONTEXTS, len(bit)))
+        total = np.maximum(seen[:, place] - without, 0)
+        alike = np.maximum(seen[:, place + 1] - without, 0)
+        odds = np.where(bit, 1, -1) * np.log((alike + 0.3) / (total - alike + 0.3))
         gate = np.zeros(len(bit), np.int64)
-        for i in range(CONTEXTS):
-            zeros, ones = self.counts[i][slots[i]].T
-            if without:
-                zeros, ones = np.maximum(zeros - without * ~bit, 0), np.maximum(ones - without * bit, 0)
-            odds[i] = np.log((ones + 0.3) / (zeros + 0.3))
-            seen = zeros + ones
-            level = (seen > 3).astype(np.int64) + (seen > 30) + (seen > 1000)
-            gate = np.where(seen > 0, 4 * (i + 1) + level, gate)
+        for i, count in enumerate(total):
+            level = (count > 3).astype(np.int64) + (count > 30) + (count > 1000)
+            gate = np.where(count > 0, 4 * (i + 1) + level, gate)
         return odds, gate
 
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -77,92 +104,173 @@ class BitModel:
         zeros, ones = self.outcomes[:, _bucket(mixed_odds, gate)]
         return (plain + (ones + 8 * plain) / (zeros + ones + 8)) / 2
 
-    def learn(self, slots: np.ndarray, bit: np.ndarray, times: np.ndarray, rate: float) -> None:
-        """One online step over a batch of bits, each seen so many times."""
-        odds, gate = self.inputs(slots, bit, 1.0)
-        total = self.mix(odds, gate)
-        error = (bit - 1 / (1 + np.exp(-total))) * times
-        seen = np.maximum(np.bincount(gate, times, GATES), 1)
-        for i in range(CONTEXTS):
-            self.weights[:, i] += rate * np.bincount(gate, error * odds[i], GATES) / seen
-        at = _bucket(total, gate)
-        for value in (0, 1):
-            self.outcomes[value] += np.bincount(at, times * (bit == value), GATES * _BUCKETS)
-
-    def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each word with its end."""
-        out = np.zeros(len(words))
-        for begin, end in _batches(words):
-            spelt = Spelling(words[begin:end])
-            for slots, bit in spelt.bits():
-                odds, gate = self.inputs(slots, bit, 0.0)
-                one = self.refined(self.mix(odds, gate), gate)
-                out[begin:end] += np.bincount(spelt.word, np.log10(np.where(bit, one, 1 - one)), end - begin)
+    def learn(self, seen: np.ndarray, byte: np.ndarray, times: np.ndarray) -> None:
+        """One online step for each of the eight bits of a batch of bytes, each seen so many times."""
+        for place in range(8):
+            self.steps += 1
+            rate = 0.5 / math.sqrt(self.steps / 8 + 1)
+            bit = _bit(byte, place)
+            odds, gate = self.inputs(seen, place, bit, 1.0)
+            total = self.mix(odds, gate)
+            error = (bit - 1 / (1 + np.exp(-total))) * times
+            weight = np.maximum(np.bincount(gate, times, GATES), 1)
+            for i in range(CONTEXTS):
+                self.weights[:, i] += rate * np.bincount(gate, error * odds[i], GATES) / weight
+            at = _bucket(total, gate)
+            for value in (0, 1):
+                self.outcomes[value] += np.bincount(at, times * (bit == value), GATES * _BUCKETS)
+
+    def log10_probabilities(self, seen: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each byte after its contexts."""
+        out = np.zeros(len(byte))
+        for place in range(8):
+            bit = _bit(byte, place)
+            odds, gate = self.inputs(seen, place, bit, 0.0)
+            one = self.refined(self.mix(odds, gate), gate)
+            out += np.log10(np.where(bit, one, 1 - one))
         return out
 
 
-def _bucket(odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    return gate * _BUCKETS + np.rint((odds + 12) * ((_BUCKETS - 1) / 24)).astype(np.int64)
+def _bit(byte: np.ndarray, place: int) -> np.ndarray:
+    return (byte >> np.uint64(7 - place) & np.uint64(1)).astype(bool)
 
 
-def _batches(words: list[bytes]):
-    """(begin, end) of runs of words with about SPELL_BYTES bytes."""
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SPELL_BYTES)) + 1).tolist(), len(words)]
-    return [(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+def _bucket(odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    return gate * _BUCKETS + np.rint((odds + 12) * ((_BUCKETS - 1) / 24)).astype(np.int64)
 
 
 class Spelling:
-    """The bytes of many words in one array, each word with its end, and their contexts.
+    """The bytes of many words in one array, each between two spaces.
 
-    A word ends with a space; the empty word, which stands for the end of a
-    text, is a line end.
+    The empty word, which stands for the end of a text, is a line end without a
+    space after it.  `gram` has each byte with the four before it.
     """
 
     def __init__(self, words: list[bytes]):
-        data = np.frombuffer(b"".join(w + b" " if w else b"\n" for w in words), np.uint8).astype(np.uint64)
-        sizes = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
-        begins = np.cumsum(sizes) - sizes
-        self.word = np.repeat(np.arange(len(words)), sizes)
-        self.data = data
-        place = np.arange(len(data)) - begins[self.word]
-        contexts, recent = [], np.zeros(len(data), np.uint64)
-        for back in range(1, 5):
-            earlier = np.zeros(len(data), np.uint64)
-            earlier[back:] = data[:-back] if back < len(data) else 0
-            recent = recent * np.uint64(257) + np.where(place >= back, earlier + np.uint64(1), np.uint64(0))
-            contexts.append(mixed(recent * _KEYS[1] + np.uint64(back)))
-        # The bytes so far as a sum of byte times power: differences of running
-        # sums, brought back to the word's own beginning by the inverse power.
-        powers = np.cumprod(np.full(len(data), _KEYS[0]))
-        inverse = np.cumprod(np.full(len(data), np.uint64(pow(int(_KEYS[0]), -1, 1 << 64))))
-        sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * powers)[:-1]]
-        first = begins[self.word]
-        contexts.append(mixed((sums - sums[first]) * inverse[first] + _KEYS[2]))
-        self.contexts = np.stack(contexts)
-
-    def bits(self):
-        """(slots by context, bit) of all bytes, for one of their eight bits after the other."""
-        for shift in range(7, -1, -1):
-            before = (self.data | np.uint64(256)) >> np.uint64(shift + 1)
-            slots = ((self.contexts + before * _KEYS[2]) * _KEYS[0] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            yield slots, (self.data >> np.uint64(shift) & np.uint64(1)).astype(bool)
+        self.data = np.frombuffer(b"".join(b" " + w + b" " if w else b" \n" for w in words), np.uint8).astype(np.uint64)
+        self.sizes = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
+        self.begins = np.cumsum(self.sizes + 1) - self.sizes
+        self.gram = self.data.copy()
+        for back in range(1, ORDERS + 1):
+            self.gram[back:] |= self.data[:-back] << np.uint64(8 * back)
+
+    def inner(self, first: int) -> tuple[np.ndarray, np.ndarray]:
+        """(word, place in the data) of all bytes from the word's byte `first` on."""
+        left = np.maximum(self.sizes - first, 0)
+        word = np.repeat(np.arange(len(left)), left)
+        return word, np.arange(len(word)) + (self.begins + first - np.cumsum(left) + left)[word]
+
+    def seen_in_words(self, times: np.ndarray) -> np.ndarray:
+        """For 0 to 8 bits of every byte from the fifth on: how often words began like this one up to there.
+
+        The words are distinct, in the order of their spelling, and all that
+        share their first four bytes are there.
+        """
+        out = np.repeat(times.astype(float), self.sizes + 1)[None].repeat(9, 0)
+        rows = np.flatnonzero(self.sizes > 4)
+        start = self.gram[self.begins[rows] + 3] & _LAST_4
+        same = np.r_[False, start[1:] == start[:-1]][: len(rows)]
+        at = 4
+        while True:
+            shared = same | np.r_[same[1:], False][: len(rows)]
+            rows, same = rows[shared], same[shared]
+            if not len(rows):
+                return out
+            place = self.begins[rows] + at
+            byte = self.data[place]
+            differ = np.r_[np.uint64(255), byte[1:] ^ byte[:-1]]
+            for bits in range(9):
+                alike = same & (differ >> np.uint64(8 - bits) == 0)
+                group = np.cumsum(~alike) - 1
+                out[bits, place] = np.bincount(group, times[rows])[group]
+            same, at = alike, at + 1
+
+
+@dataclass
+class SpellingModel:
+    """Probabilities of words, byte by byte.
+
+    Up to a word's fourth byte the last four bytes hold the word so far, so runs
+    of five bytes say all; `start_scores` has their log10 probabilities.
+    """
+
+    grams: np.ndarray
+    contexts: ByteContexts
+    start_scores: np.ndarray
+    later: BitModel = field(default_factory=BitModel)
+
+    @classmethod
+    def of(cls, grams: np.ndarray, times: np.ndarray) -> SpellingModel:
+        contexts, starts = ByteContexts(grams, times), BitModel()
+        scores, since = np.zeros(len(grams)), _since_word_end(grams)
+        rows = np.random.default_rng(1).permutation(np.flatnonzero(since < ORDERS))
+        parts = [rows[i : i + (1 << 13)] for i in range(0, len(rows), 1 << 13)]
+        for part in parts:
+            known = part[times[part] > 0]
+            starts.learn(_with_word(contexts.seen(grams[known]), since[known]), grams[known], times[known])
+        for part in parts:
+            scores[part] = starts.log10_probabilities(_with_word(contexts.seen(grams[part]), since[part]), grams[part])
+        return cls(grams, contexts, scores)
+
+    def later_bytes(self, spelling: Spelling, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(word, byte, counts by context) of all bytes from the words' fifth on."""
+        word, place = spelling.inner(4)
+        grams, at = np.unique(spelling.gram[place] & _LAST_5, return_inverse=True)
+        seen = np.concatenate([self.contexts.seen(grams)[:, :, at], spelling.seen_in_words(times)[None, :, place]])
+        return word, spelling.data[place], seen
+
+    def score_rest(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each word's bytes from the fourth on, with its end."""
+        spelling = Spelling(words)
+        word, byte, seen = self.later_bytes(spelling, times)
+        out = np.bincount(word, self.later.log10_probabilities(seen, byte), len(words))
+        fourth = np.flatnonzero(spelling.sizes > 3)
+        out[fourth] += self.score_starts(spelling.gram[spelling.begins[fourth] + 3] & _LAST_5)
+        return out
+
+    def score_starts(self, grams: np.ndarray) -> np.ndarray:
+        return self.start_scores[np.searchsorted(self.grams, grams)]
+
+
+def _since_word_end(grams: np.ndarray) -> np.ndarray:
+    """How many bytes stand between the last byte and the last word end before it, ORDERS for none."""
+    since = np.full(len(grams), ORDERS)
+    for back in range(ORDERS, 0, -1):
+        byte = grams >> np.uint64(8 * back) & np.uint64(255)
+        since[(byte == 32) | (byte == 10)] = back - 1
+    return since
+
+
+def _with_word(seen: np.ndarray, since: np.ndarray) -> np.ndarray:
+    """The counts with those of the word so far, which is the context that reaches back to the word end."""
+    return np.concatenate([seen, seen[since, :, np.arange(len(since))].T[None]])
 
 
 def _is_training(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 7 != 2, F.lit(True))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The values' lowest bytes, then their next ones and so on: small values compress well this way."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), kind)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Blocks of documents as numbers into a dictionary of their words.
 
-    From doc_id, text and `training`; a row has the documents of a block, the
-    distinct words, how often each is in a training text, and for every document
-    its words' places.  Every document ends with the empty word.
+    From doc_id, text and `training`; a row has the documents of a block with
+    their bytes, the distinct words, how often each is in a training text, and
+    for every document its words' places.  Every document ends with the empty
+    word.
     """
 
     def pack(batches):
-        ids, training, sizes, places, words, bytes_held = [], [], [], [], _Places(), 0
+        ids, training, sizes, lengths, places, words, bytes_held = [], [], [], [], [], _Places(), 0
         for batch in batches:
             at = 0
             for block in text_blocks(batch["text"]):
@@ -171,18 +279,21 @@ def pack_documents(docs: DataFrame) -> DataFrame:
                     found.append(b"")
                     places.append(np.fromiter(map(words.__getitem__, found), np.int32, len(found)))
                     sizes.append(len(found))
-                    bytes_held += len(text)
+                    lengths.append(len(text.encode()))
+                    bytes_held += lengths[-1]
                 ids += batch["doc_id"].slice(at, len(block)).to_pylist()
                 training += batch["training"].slice(at, len(block)).to_pylist()
                 at += len(block)
                 if bytes_held >= PACK_BYTES:
-                    yield _packed(ids, training, sizes, places, words)
-                    ids, training, sizes, places, words, bytes_held = [], [], [], [], _Places(), 0
+                    yield _packed(ids, training, sizes, lengths, places, words)
+                    ids, training, sizes, lengths, places, words, bytes_held = [], [], [], [], [], _Places(), 0
         if ids:
-            yield _packed(ids, training, sizes, places, words)
+            yield _packed(ids, training, sizes, lengths, places, words)
 
     packed = docs.select("doc_id", "text", "training").mapInArrow(
-        pack, "doc_ids array<long>, training array<boolean>, sizes array<int>, places binary, words array<binary>, times array<int>"
+        pack,
+        "doc_ids array<long>, training array<boolean>, sizes array<int>, lengths array<long>, places binary, "
+        "words array<binary>, times array<int>",
     )
     return packed.withColumn("block", F.monotonically_increasing_id())
 
@@ -193,75 +304,161 @@ class _Places(dict):
         return place
 
 
-def _packed(ids, training, sizes, places, words) -> pa.RecordBatch:
+def _packed(ids, training, sizes, lengths, places, words) -> pa.RecordBatch:
     flat = np.concatenate(places)
     times = np.bincount(flat[np.repeat(training, sizes)], minlength=len(words))
     columns = [
         pa.array([ids], pa.list_(pa.int64())),
         pa.array([training], pa.list_(pa.bool_())),
         pa.array([sizes], pa.list_(pa.int32())),
-        pa.array([flat.tobytes()], pa.binary()),
+        pa.array([lengths], pa.list_(pa.int64())),
+        pa.array([_planes(flat)], pa.binary()),
         pa.array([list(words)], pa.list_(pa.binary())),
         pa.ListArray.from_arrays(pa.array([0, len(times)], pa.int32()), pa.array(times, pa.int32())),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["doc_ids", "training", "sizes", "places", "words", "times"])
+    return pa.RecordBatch.from_arrays(columns, ["doc_ids", "training", "sizes", "lengths", "places", "words", "times"])
 
 
-def train_bit_model(words: DataFrame) -> BitModel:
-    """The model of (word, times): counts from every word, then weights and corrections.
+class Tokens:
+    """The tokens of a packed block in order.  The end of a text stands before the next one's first word."""
 
-    The tables have a fixed size whatever the corpus, and so has all that comes
-    to the driver.
-    """
-    words = words.select("word", F.col("times").cast("double").alias("times")).coalesce(LEARNERS)
+    def __init__(self, places: bytes, words: list[bytes]):
+        self.at, self.words = _from_planes(places, np.int32), words
+        self.before = np.roll(self.at, 1)
 
-    def spelt(batches):
-        for batch in batches:
-            all_words, all_times = batch["word"].to_pylist(), batch["times"].to_numpy()
-            for begin, end in _batches(all_words):
-                spelling = Spelling(all_words[begin:end])
-                yield spelling, all_times[begin:end][spelling.word]
+    def pairs(self) -> np.ndarray:
+        """A hash of each token with the one before it."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
+        return mixed(hashes[self.before] * _PAIR + hashes[self.at])
+
+    def starts(self):
+        """(which tokens, their byte with the four before it) for the tokens' first, second and third bytes."""
+        spelling = Spelling(self.words)
+        ends = spelling.begins + spelling.sizes - 1
+        shift = np.minimum(spelling.sizes, 4).astype(np.uint64) * _BYTE
+        tail = spelling.gram[ends] & ((np.uint64(1) << shift) - np.uint64(1))
+        is_end = spelling.data[ends] == 10
+        shift[is_end], tail[is_end] = 32, _TEXT_START
+        recent = (tail[np.roll(self.before, 1)] << shift[self.before] | tail[self.before]) & _LAST_4
+        for place in range(3):
+            byte = spelling.data[np.minimum(spelling.begins + place, ends)]
+            recent = (recent << _BYTE | byte[self.at]) & _LAST_5
+            yield spelling.sizes[self.at] > place, recent
+
+
+def count_byte_runs(blocks: DataFrame) -> DataFrame:
+    """(gram, times): runs of five bytes in all texts and how often training texts have them."""
 
     def count(batches):
-        counts = np.zeros((CONTEXTS, SLOTS * 2), np.float32)
-        for spelling, times in spelt(batches):
-            for slots, bit in spelling.bits():
-                for i in range(CONTEXTS):
-                    np.add.at(counts[i], slots[i] * 2 + bit, times.astype(np.float32))
-        for number, chunk in enumerate(counts.reshape(-1, CHUNK * 2)):
-            if chunk.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int32()), pa.array([chunk.tobytes()], pa.binary())], ["chunk", "counts"]
-                )
-
-    def add(chunks: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.float32) for c in chunks["counts"])
-        return pa.table({"chunk": chunks["chunk"].slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
-
-    kind = "chunk int, counts binary"
-    counts = np.zeros((CONTEXTS * SLOTS // CHUNK, CHUNK * 2), np.float32)
-    for row in words.mapInArrow(count, kind).groupBy("chunk").applyInArrow(add, kind).toLocalIterator():
-        counts[row.chunk] = np.frombuffer(bytes(row.counts), np.float32)
-    shared = words.sparkSession.sparkContext.broadcast(counts.reshape(CONTEXTS, SLOTS, 2))
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens, times = Tokens(row["places"], row["words"]), np.array(row["times"])
+                training = np.repeat(row["training"], row["sizes"]).astype(np.uint64)
+                grams, counts = [], []
+                for held, gram in tokens.starts():
+                    found, n = np.unique((gram << np.uint64(1) | training)[held], return_counts=True)
+                    grams.append(found >> np.uint64(1))
+                    counts.append(n * (found & np.uint64(1)).astype(np.int64))
+                spelling = Spelling(row["words"])
+                word, place = spelling.inner(3)
+                grams.append(spelling.gram[place] & _LAST_5)
+                counts.append(times[word])
+                found, at = np.unique(np.concatenate(grams), return_inverse=True)
+                total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(total)], ["gram", "times"])
+
+    rows = blocks.select("training", "sizes", "places", "words", "times").mapInArrow(count, "gram long, times long")
+    return rows.groupBy("gram").agg(F.sum("times").alias("times"))
+
+
+def group_words(entries: DataFrame) -> DataFrame:
+    """Rows of distinct words and their times; all words with the same first four bytes are in one row."""
+    totals = entries.select(F.substring("word", 1, 4).alias("start"), "word", "times").repartition("start")
+    totals = totals.groupBy("start", "word").agg(F.sum("times").alias("times")).sortWithinPartitions("start")
+
+    def group(batches):
+        words, times, held, last = [], [], 0, None
+        for batch in batches:
+            for start, word, n in zip(*(batch[c].to_pylist() for c in ("start", "word", "times"))):
+                if held >= SPELL_BYTES and start != last:
+                    yield grouped(words, times)
+                    words, times, held = [], [], 0
+                words.append(word)
+                times.append(n)
+                held, last = held + len(word) + 1, start
+        if words:
+            yield grouped(words, times)
+
+    def grouped(words, times):
+        order = sorted(range(len(words)), key=[w + b" " for w in words].__getitem__)
+        columns = [pa.array([[words[i] for i in order]], pa.list_(pa.binary())), pa.array([[times[i] for i in order]], pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["words", "times"])
+
+    return totals.mapInArrow(group, "words array<binary>, times array<long>")
+
+
+def _rows(batches):
+    for batch in batches:
+        for words, times in zip(batch["words"], batch["times"]):
+            yield words.as_py(), times.values.to_numpy()
+
+
+def train_spelling(runs: DataFrame, groups: DataFrame) -> SpellingModel:
+    """The model from the counts of byte runs and all words."""
+    table = runs.orderBy("gram").toArrow()
+    model = SpellingModel.of(table["gram"].to_numpy().astype(np.uint64), table["times"].to_numpy())
+    shared = groups.sparkSession.sparkContext.broadcast(model)
 
     def fit(batches):
-        model, learned, step = BitModel(shared.value), 0.0, 0
-        for spelling, times in spelt(batches):
-            for slots, bit in spelling.bits():
-                step += 1
-                model.learn(slots, bit, times, 0.5 / math.sqrt(step / 8 + 1))
-            learned += float(times.sum())
-        state = pickle.dumps((learned, model.weights, model.outcomes))
-        yield pa.RecordBatch.from_arrays([pa.array([state], pa.binary())], ["state"])
-
-    states = [pickle.loads(bytes(row.state)) for row in words.mapInArrow(fit, "state binary").collect()]
-    model, total = BitModel(shared.value), sum(n for n, *_ in states)
+        learned, total = BitModel(), 0.0
+        for words, times in _rows(batches):
+            word, byte, seen = shared.value.later_bytes(Spelling(words), times)
+            known = times[word] > 0
+            learned.learn(seen[:, :, known], byte[known], times[word[known]])
+            total += float(times[word].sum())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((total, learned.weights, learned.outcomes))], pa.binary())], ["state"])
+
+    states = [pickle.loads(bytes(row.state)) for row in groups.mapInArrow(fit, "state binary").collect()]
+    total = sum(n for n, *_ in states)
     if total:
-        model.weights = sum(n * weights for n, weights, _ in states) / total
-        model.outcomes = sum(outcomes for *_, outcomes in states)
+        model.later.weights = sum(n * weights for n, weights, _ in states) / total
+        model.later.outcomes = sum(outcomes for *_, outcomes in states)
     return model
 
 
+def count_pairs(blocks: DataFrame) -> DataFrame:
+    """(of, part, found): how often training texts have each distinct pair of neighbours in a block.
+
+    The pairs' hashes are cut into as many ranges as there are blocks.  A range
+    adds up what all blocks have in it and answers each of them in the order of
+    its hashes.
+    """
+    parts = np.uint64(max(blocks.count(), 1))
+
+    def ask(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                pairs, at = np.unique(Tokens(row["places"], row["words"]).pairs(), return_inverse=True)
+                times = np.bincount(at, np.repeat(row["training"], row["sizes"]), len(pairs)).astype(np.int64)
+                part = ((pairs >> np.uint64(32)) * parts >> np.uint64(32)).astype(np.int64)
+                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+                for a, b in zip(cuts, cuts[1:]):
+                    steps = np.diff(pairs[a:b], prepend=np.uint64(0))
+                    columns = [pa.array([part[a]]), pa.array([row["block"]]), pa.array([_planes(steps)]), pa.array([_planes(times[a:b])])]
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "of", "pairs", "times"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        pairs = [np.cumsum(_from_planes(p.as_py(), np.uint64), dtype=np.uint64) for p in asked["pairs"]]
+        times = np.concatenate([_from_planes(t.as_py(), np.int64) for t in asked["times"]])
+        distinct, at = np.unique(np.concatenate(pairs), return_inverse=True)
+        total = np.bincount(at, times, len(distinct)).astype(np.int64)[at]
+        found = np.split(total, np.cumsum([len(p) for p in pairs])[:-1])
+        return pa.table({"of": asked["of"], "part": asked["part"], "found": pa.array([_planes(f) for f in found], pa.binary())})
+
+    asked = blocks.select("block", "training", "sizes", "places", "words").mapInArrow(ask, "part long, of long, pairs binary, times binary")
+    return asked.groupBy("part").applyInArrow(answer, "of long, part long, found binary")
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Token counts and log10 probabilities of every document.
 
@@ -269,51 +466,66 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Tokens are the words between ASCII white space with A-Z as a-z, and an end
     for each text.  n_known counts tokens that training texts hold; train_tokens
     is the number of training tokens; base_score adds up the tokens' smoothed
-    frequencies; score is the model's log10 probability of the tokens and
-    bits_per_byte the same per byte of text, null for empty ones.  A null text
-    counts as empty and has the end only.  Repeated rows each get a row.
+    frequencies; score is the model's log10 probability of the tokens in their
+    order and bits_per_byte the bits that this takes per byte of text, null for
+    empty ones.  A null text counts as empty and has the end only.  Repeated rows
+    each get a row.
     """
     spark = docs.sparkSession
     blocks = written(pack_documents(docs), "packed-documents")
     entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "times")).alias("place", "x"))
     entries = entries.select("block", "place", F.col("x.words").alias("word"), F.col("x.times").alias("times"))
-    totals = written(entries.groupBy("word").agg(F.sum("times").alias("times")), "word-totals")
-    known = totals.filter("times > 0")
-    tokens, distinct = known.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    model = train_bit_model(known)
-    shared = spark.sparkContext.broadcast((model.counts, model.weights, model.outcomes))
+    groups = written(group_words(entries), "word-groups")
+    model = train_spelling(count_byte_runs(blocks), groups)
+    shared = spark.sparkContext.broadcast(model)
 
     def score(batches):
-        scorer = BitModel(*shared.value)
-        for batch in batches:
-            found = scorer.log10_probabilities(batch["word"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["times"], pa.array(found)], ["word", "times", "score"])
+        for words, times in _rows(batches):
+            found = shared.value.score_rest(words, times)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(times), pa.array(found)], ["word", "times", "score"])
 
-    scored = written(totals.mapInArrow(score, "word binary, times long, score double"), "word-scores")
+    scored = written(groups.mapInArrow(score, "word binary, times long, score double"), "word-scores")
+    tokens, distinct = scored.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     of_block = entries.select(F.col("block").alias("of"), "place", "word").join(scored, "word").drop("word")
+    of_block = of_block.unionByName(count_pairs(blocks), allowMissingColumns=True)
 
-    def finish(packed: pa.Table, words: pa.Table) -> pa.Table:
+    def finish(packed: pa.Table, facts: pa.Table) -> pa.Table:
         row = packed.slice(0, 1).to_pylist()[0]
-        times, scores = np.zeros(len(words)), np.zeros(len(words))
-        place = words["place"].to_numpy()
-        times[place], scores[place] = words["times"].to_numpy(), words["score"].to_numpy()
-        sizes, at = np.array(row["sizes"]), np.frombuffer(row["places"], np.int32)
+        of_word = facts.filter(facts["place"].is_valid())
+        times, rest = np.zeros(len(of_word)), np.zeros(len(of_word))
+        place = of_word["place"].to_numpy()
+        times[place], rest[place] = of_word["times"].to_numpy(), of_word["score"].to_numpy()
+        answers = facts.filter(facts["part"].is_valid()).select(["part", "found"]).sort_by("part")
+        in_pairs = np.concatenate([_from_planes(f.as_py(), np.int64) for f in answers["found"]])
+        text = Tokens(row["places"], row["words"])
+        spelt = rest[text.at]
+        for held, gram in text.starts():
+            spelt[held] += shared.value.score_starts(gram[held])
+        together = in_pairs[np.unique(text.pairs(), return_inverse=True)[1]]
+        scores = np.log10(together + SPELLING_WEIGHT * 10.0**spelt, where=together > 0, out=spelt + math.log10(SPELLING_WEIGHT))
+        scores -= np.log10(times[text.before] + SPELLING_WEIGHT)
+        sizes, lengths = np.array(row["sizes"]), np.array(row["lengths"])
         begins = np.cumsum(sizes) - sizes
         base = np.log10((times + 1) / (tokens + distinct + 1))
+        score = np.add.reduceat(scores, begins)
         return pa.table(
             {
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
                 "training": pa.array(row["training"], pa.bool_()),
                 "n_tokens": pa.array(sizes, pa.int64()),
-                "n_known": pa.array(np.add.reduceat((times > 0)[at].astype(np.int64), begins), pa.int64()),
+                "n_known": pa.array(np.add.reduceat((times > 0)[text.at].astype(np.int64), begins), pa.int64()),
                 "train_tokens": pa.array(np.full(len(sizes), tokens), pa.int64()),
-                "base_score": np.add.reduceat(base[at], begins),
-                "score": np.add.reduceat(scores[at], begins),
+                "base_score": np.add.reduceat(base[text.at], begins),
+                "score": score,
+                "bits_per_byte": pa.array(-score * math.log2(10) / np.maximum(lengths, 1), mask=lengths == 0),
             }
         )
 
-    kind = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    packed = blocks.select("block", "doc_ids", "training", "sizes", "places")
+    kind = (
+        "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
+        "bits_per_byte double"
+    )
+    packed = blocks.select("block", "doc_ids", "training", "sizes", "lengths", "places", "words")
     return packed.groupBy("block").cogroup(of_block.groupBy("of")).applyInArrow(finish, kind)
 
 

@@ -212,17 +212,42 @@ def test_text_scores_count_tokens_and_prefer_known_words(spark, odd_docs, no_doc
 
 
 def test_bit_probabilities_of_all_continuations_sum_to_one():
-    model = context_mixing.BitModel(np.zeros((context_mixing.CONTEXTS, context_mixing.SLOTS, 2), np.float32))
-    model.counts[:] = np.random.default_rng(2).integers(0, 9, model.counts.shape)
-    total = 0.0
-    for spelling in (context_mixing.Spelling([bytes([b])]) for b in range(256)):
-        log = 0.0
-        for slots, bit in spelling.bits():
-            odds, gate = model.inputs(slots, bit, 0.0)
-            one = model.refined(model.mix(odds, gate), gate)
-            log += np.log(np.where(bit, one, 1 - one))[0]  # the first byte only
-        total += np.exp(log)
-    assert abs(total - 1) < 1e-9
+    values = np.random.default_rng(2)
+    grams = np.unique(values.integers(0, 2**40, 5000).astype(np.uint64) & np.uint64(0x0303030FFF) | np.uint64(0x2000000000))
+    times = values.integers(0, 9, len(grams))
+    after = (grams[7] >> np.uint64(8) << np.uint64(8)) + np.arange(256, dtype=np.uint64)
+    model = context_mixing.BitModel()
+    contexts = context_mixing.ByteContexts(grams, times)
+    for _ in range(2):  # before and after learning
+        seen = contexts.seen(after)
+        log = model.log10_probabilities(np.concatenate([seen, seen[-1:]]), after)
+        assert abs((10**log).sum() - 1) < 1e-9
+        seen = contexts.seen(grams)
+        model.learn(np.concatenate([seen, seen[-1:]]), grams, times)
+
+
+def test_word_contexts_count_all_words_that_begin_alike():
+    chosen = random.Random(6)
+    words = {"".join(chosen.choice("ab\1") for _ in range(chosen.randrange(1, 9))).encode() for _ in range(300)}
+    words = sorted(words, key=lambda w: w + b" ")
+    times = np.array([chosen.choice([0, 1, 2**25]) for _ in words])
+    spelling = context_mixing.Spelling(words)
+    seen = spelling.seen_in_words(times)
+    bits = ["".join(f"{b:08b}" for b in w + b" ") for w in words]
+    for word, place in zip(*spelling.inner(4)):
+        at = 8 * (place - spelling.begins[word])
+        for n in range(9):
+            start = bits[word][: at + n]
+            assert seen[n, place] == sum(t for b, t in zip(bits, times) if b.startswith(start))
+
+
+def test_text_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, "the rain falls on a river of stone " * 3, True) for i in range(50)]  # made up for the test
+    rows += [(100, "the rain falls on a river of stone", False), (101, "stone a falls river the of on rain", False), (102, "", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    found = {r.doc_id: r for r in context_mixing.score_documents(docs).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score) and found[100].score > found[101].score + 3
+    assert found[100].bits_per_byte == pytest.approx(-found[100].score * np.log2(10) / 34) and found[102].bits_per_byte is None
 
 
 def test_mixing_meets_reachable_targets(spark, odd_docs, no_docs):
