@@ -143,8 +143,8 @@ def _jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _identity(key: str = "doc_id", text: str = "text") -> Column:
-    """Names a row by its id, or by its text where the id is null."""
-    return F.when(F.col(key).isNull(), F.xxhash64(F.coalesce(text, F.lit("")), F.lit(1))).otherwise(F.xxhash64(key))
+    """Names a row by its id and text, as rows from several sources may share an id."""
+    return F.xxhash64(F.col(key), F.col(key).isNull(), F.coalesce(text, F.lit("")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -155,8 +155,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     is what links join.  Its id is the smallest doc_id in it.  Texts with the
     same runs are one set from the start.  Texts without a word, null ones too,
     are copies of each other.  Repeated rows each get a row.  `identity` is a
-    hash of the doc_id, or of the text where that is null; `keeper` is that of the
-    class's first row.
+    hash of the doc_id and the text; `keeper` is that of the class's first row.
     """
     docs = docs.select("doc_id", "text")
     sketches = written(
@@ -224,7 +223,7 @@ def _packed_shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> Data
     wanted = written(wanted.select("set_key", "first.identity"), "compared-sets")
     texts = _likely_in(docs.select(_identity().alias("identity"), "text"), wanted).join(wanted, "identity")
     packed = written(texts.select("set_key", _shingle_column("text").alias("shingles")), "compared-shingles")
-    if packed.count() > wanted.count():  # rows that repeat a doc_id bring their text again
+    if packed.count() > wanted.count():  # repeated rows bring their text again
         packed = written(packed.dropDuplicates(["set_key"]), "compared-once")
     return packed
 

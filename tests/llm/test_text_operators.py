@@ -146,6 +146,11 @@ def test_near_duplicates_join_copies_only(odd_docs, no_docs):
     assert dart_minhash.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_both_stay(spark):
+    docs = spark.createDataFrame([(1, _prose(1)), (1, _prose(2)), (1, _prose(2)), (2, _prose(2) + " end")], "doc_id long, text string")
+    assert sorted(r.text for r in dart_minhash.drop_near_duplicates(docs).collect()) == sorted([_prose(1), _prose(2)])
+
+
 def test_large_groups_of_copies_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(dart_minhash, "BLOCK_SETS", 16)
     chosen, texts = random.Random(8), []
