@@ -40,6 +40,9 @@ PACK_BYTES = 24 << 20
 #: Words are spelt out at once up to about so many bytes.
 SPELL_BYTES = 1 << 18
 
+#: So many tokens of a block are looked at together.
+TOKENS_AT_ONCE = 1 << 18
+
 #: The spelling counts as much as so many occurrences of the previous word.
 SPELLING_WEIGHT = 200.0
 
@@ -332,40 +335,43 @@ class Tokens:
         return mixed(hashes[self.before] * _PAIR + hashes[self.at])
 
     def starts(self):
-        """(which tokens, their byte with the four before it) for the tokens' first, second and third bytes."""
+        """(tokens, their byte with the four before it) for first, second and third bytes, some tokens at a time."""
         spelling = Spelling(self.words)
         ends = spelling.begins + spelling.sizes - 1
         shift = np.minimum(spelling.sizes, 4).astype(np.uint64) * _BYTE
         tail = spelling.gram[ends] & ((np.uint64(1) << shift) - np.uint64(1))
         is_end = spelling.data[ends] == 10
         shift[is_end], tail[is_end] = 32, _TEXT_START
-        recent = (tail[np.roll(self.before, 1)] << shift[self.before] | tail[self.before]) & _LAST_4
-        for place in range(3):
-            byte = spelling.data[np.minimum(spelling.begins + place, ends)]
-            recent = (recent << _BYTE | byte[self.at]) & _LAST_5
-            yield spelling.sizes[self.at] > place, recent
+        first = [spelling.data[np.minimum(spelling.begins + place, ends)] for place in range(3)]
+        for begin in range(0, len(self.at), TOKENS_AT_ONCE):
+            token = np.arange(begin, min(begin + TOKENS_AT_ONCE, len(self.at)))
+            at, before = self.at[token], self.before[token]
+            recent = (tail[self.before[token - 1]] << shift[before] | tail[before]) & _LAST_4
+            for place, byte in enumerate(first):
+                recent = (recent << _BYTE | byte[at]) & _LAST_5
+                held = spelling.sizes[at] > place
+                yield token[held], recent[held]
 
 
 def count_byte_runs(blocks: DataFrame) -> DataFrame:
     """(gram, times): runs of five bytes in all texts and how often training texts have them."""
 
     def count(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, times = Tokens(row["places"], row["words"]), np.array(row["times"])
-                training = np.repeat(row["training"], row["sizes"]).astype(np.uint64)
-                grams, counts = [], []
-                for held, gram in tokens.starts():
-                    found, n = np.unique((gram << np.uint64(1) | training)[held], return_counts=True)
-                    grams.append(found >> np.uint64(1))
-                    counts.append(n * (found & np.uint64(1)).astype(np.int64))
-                spelling = Spelling(row["words"])
-                word, place = spelling.inner(3)
-                grams.append(spelling.gram[place] & _LAST_5)
-                counts.append(times[word])
-                found, at = np.unique(np.concatenate(grams), return_inverse=True)
-                total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(total)], ["gram", "times"])
+        for row in _blocks(batches):
+            tokens, times = Tokens(row["places"], row["words"]), np.array(row["times"])
+            training = np.repeat(row["training"], row["sizes"])
+            grams, counts = [], []
+            for token, gram in tokens.starts():
+                found, n = np.unique(gram << np.uint64(1) | training[token], return_counts=True)
+                grams.append(found >> np.uint64(1))
+                counts.append(n * (found & np.uint64(1)).astype(np.int64))
+            spelling = Spelling(row["words"])
+            word, place = spelling.inner(3)
+            grams.append(spelling.gram[place] & _LAST_5)
+            counts.append(times[word])
+            found, at = np.unique(np.concatenate(grams), return_inverse=True)
+            total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(total)], ["gram", "times"])
 
     rows = blocks.select("training", "sizes", "places", "words", "times").mapInArrow(count, "gram long, times long")
     return rows.groupBy("gram").agg(F.sum("times").alias("times"))
@@ -397,6 +403,12 @@ def group_words(entries: DataFrame) -> DataFrame:
     return totals.mapInArrow(group, "words array<binary>, times array<long>")
 
 
+def _blocks(batches):
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _rows(batches):
     for batch in batches:
         for words, times in zip(batch["words"], batch["times"]):
@@ -436,16 +448,18 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     parts = np.uint64(max(blocks.count(), 1))
 
     def ask(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                pairs, at = np.unique(Tokens(row["places"], row["words"]).pairs(), return_inverse=True)
-                times = np.bincount(at, np.repeat(row["training"], row["sizes"]), len(pairs)).astype(np.int64)
-                part = ((pairs >> np.uint64(32)) * parts >> np.uint64(32)).astype(np.int64)
-                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
-                for a, b in zip(cuts, cuts[1:]):
-                    steps = np.diff(pairs[a:b], prepend=np.uint64(0))
-                    columns = [pa.array([part[a]]), pa.array([row["block"]]), pa.array([_planes(steps)]), pa.array([_planes(times[a:b])])]
-                    yield pa.RecordBatch.from_arrays(columns, ["part", "of", "pairs", "times"])
+        for row in _blocks(batches):
+            pairs = Tokens(row["places"], row["words"]).pairs()
+            learned, n = np.unique(pairs[np.repeat(row["training"], row["sizes"])], return_counts=True)
+            pairs = np.unique(pairs)
+            times = np.zeros(len(pairs), np.int64)
+            times[np.searchsorted(pairs, learned)] = n
+            part = ((pairs >> np.uint64(32)) * parts >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+            for a, b in zip(cuts, cuts[1:]):
+                steps = np.diff(pairs[a:b], prepend=np.uint64(0))
+                columns = [pa.array([part[a]]), pa.array([row["block"]]), pa.array([_planes(steps)]), pa.array([_planes(times[a:b])])]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "of", "pairs", "times"])
 
     def answer(asked: pa.Table) -> pa.Table:
         pairs = [np.cumsum(_from_planes(p.as_py(), np.uint64), dtype=np.uint64) for p in asked["pairs"]]
@@ -499,11 +513,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
         in_pairs = np.concatenate([_from_planes(f.as_py(), np.int64) for f in answers["found"]])
         text = Tokens(row["places"], row["words"])
         spelt = rest[text.at]
-        for held, gram in text.starts():
-            spelt[held] += shared.value.score_starts(gram[held])
-        together = in_pairs[np.unique(text.pairs(), return_inverse=True)[1]]
-        scores = np.log10(together + SPELLING_WEIGHT * 10.0**spelt, where=together > 0, out=spelt + math.log10(SPELLING_WEIGHT))
-        scores -= np.log10(times[text.before] + SPELLING_WEIGHT)
+        for token, gram in text.starts():
+            spelt[token] += shared.value.score_starts(gram)
+        pairs = text.pairs()
+        distinct_pairs, scores = np.unique(pairs), spelt + math.log10(SPELLING_WEIGHT)
+        for begin in range(0, len(pairs), TOKENS_AT_ONCE):
+            some = slice(begin, begin + TOKENS_AT_ONCE)
+            together = in_pairs[np.searchsorted(distinct_pairs, pairs[some])]
+            np.log10(together + SPELLING_WEIGHT * 10.0 ** spelt[some], where=together > 0, out=scores[some])
+            scores[some] -= np.log10(times[text.before[some]] + SPELLING_WEIGHT)
         sizes, lengths = np.array(row["sizes"]), np.array(row["lengths"])
         begins = np.cumsum(sizes) - sizes
         base = np.log10((times + 1) / (tokens + distinct + 1))
