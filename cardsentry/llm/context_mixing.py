@@ -43,6 +43,9 @@ SPELL_BYTES = 1 << 18
 #: So many tokens of a block are looked at together.
 TOKENS_AT_ONCE = 1 << 18
 
+#: So many words of a block's dictionary are spelt together when byte runs are counted.
+WORDS_AT_ONCE = 1 << 15
+
 #: The spelling counts as much as so many occurrences of the previous word.
 SPELLING_WEIGHT = 200.0
 
@@ -365,10 +368,12 @@ def count_byte_runs(blocks: DataFrame) -> DataFrame:
                 found, n = np.unique(gram << np.uint64(1) | training[token], return_counts=True)
                 grams.append(found >> np.uint64(1))
                 counts.append(n * (found & np.uint64(1)).astype(np.int64))
-            spelling = Spelling(row["words"])
-            word, place = spelling.inner(3)
-            grams.append(spelling.gram[place] & _LAST_5)
-            counts.append(times[word])
+            for begin in range(0, len(times), WORDS_AT_ONCE):
+                spelling = Spelling(row["words"][begin : begin + WORDS_AT_ONCE])
+                word, place = spelling.inner(3)
+                found, at = np.unique(spelling.gram[place] & _LAST_5, return_inverse=True)
+                grams.append(found)
+                counts.append(np.bincount(at, times[begin + word], len(found)).astype(np.int64))
             found, at = np.unique(np.concatenate(grams), return_inverse=True)
             total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(total)], ["gram", "times"])
