@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsentry.session import new_work_dir, read_table
 
@@ -76,3 +77,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def maybe_in(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+    """`rows` with a boolean column `name`: false where the whole number `key` is surely not in `wanted`.
+
+    Each wanted key sets a bit of a bitmap of 32 MB at most, which alone is
+    broadcast.  Rows marked false then need no join, so their texts no shuffle.
+    """
+    bits = min(1 << 28, 1 << max(15, (16 * wanted.count()).bit_length()))
+    at = F.pmod(F.col(key), F.lit(bits)) + 1  # bitmap positions count from 1
+    part, place = F.bitmap_bucket_number(at), F.bitmap_bit_position(at)
+    bitmap = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1, F.lit(False))
+    return rows.join(F.broadcast(bitmap), part == F.col("_part"), "left").withColumn(name, is_set).drop("_part", "_bitmap")
