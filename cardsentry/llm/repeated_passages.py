@@ -2,8 +2,8 @@
 
 Neighbouring windows mostly share their minimiser, the run of a few words with
 the smallest hash.  They travel as one packed string to that minimiser's
-bucket, where sorting brings equal windows together.  A text is so sent about
-three times instead of once for each window.
+bucket, where sorting brings equal windows together.  Minimisers are counted
+first: what only one document holds can't be repeated and isn't sent.
 """
 
 from __future__ import annotations
@@ -16,21 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.texts import WordHashes, maybe_in, mixed, read_documents, text_blocks, written
+from cardsentry.llm.texts import WordHashes, in_bitmap, key_bitmap, maybe_in, mixed, read_documents, text_blocks, written
 
 #: Words in a window and in a minimiser.
 WINDOW = 13
-MINIMISER = 3
+MINIMISER = 4
 
 #: Bytes of text whose repeats are found before anything is sent, and rows counted together.
 SENT_BYTES = 8 << 20
 COUNTED_ROWS = 200_000
 
-#: A minimiser with a larger share of all packed strings has its windows spread by their own hashes.
+#: A bucket with a larger share of all strings has its windows spread by their own hashes.
 LARGEST_SHARE = 1 / 8192
 
-_PACKED = "bucket long, doc_id long, identity long, begin int, end int, words binary"
-_CUTS = "doc_id long, identity long, begin int, end int"
+#: Buckets are numbered with 40 bits, which take less room when they are sent.
+UNUSED_BITS = np.uint64(24)
+
+_PACKED = "bucket long, doc_id long, identity int, begin int, end int, words binary"
+_CUTS = "doc_id long, identity int, begin int, end int"
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -91,20 +94,26 @@ def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     return values if width == n else np.minimum(values[: width - n], values[n - width :])
 
 
-def _runs(texts: list[bytes], hashes: WordHashes, spread: np.ndarray) -> tuple[Words, np.ndarray, ...]:
-    """Consecutive windows that share a bucket: text, first word, word after the last one, and bucket."""
+def _runs(texts: list[bytes], hashes: WordHashes, shared: np.ndarray | None = None, spread: np.ndarray | None = None):
+    """Consecutive windows with one bucket: the words, and of each run its text, first word, end and bucket.
+
+    With `shared`, a bitmap of buckets, others are left out; the windows of
+    buckets in `spread` get buckets of their own.
+    """
     words = Words(texts)
     first, text = words.windows()
     if not len(first):
         return words, text, first, first, first
     own = hashes.of(words.distinct.to_pylist())[words.codes]
-    bucket = _smallest(mixed(_combined(own, MINIMISER)), WINDOW - MINIMISER + 1)[first]
-    if len(spread):
+    bucket = _smallest(mixed(_combined(own, MINIMISER)), WINDOW - MINIMISER + 1)[first] >> UNUSED_BITS
+    if shared is not None:
+        kept = in_bitmap(shared, bucket)
+        first, text, bucket = first[kept], text[kept], bucket[kept]
         alone = np.isin(bucket, spread)
-        bucket[alone] = mixed(_combined(own, WINDOW)[first[alone]])
-    new = np.r_[True, (bucket[1:] != bucket[:-1]) | (text[1:] != text[:-1])]
-    last = np.r_[np.flatnonzero(new)[1:] - 1, len(first) - 1]
-    return words, text[new], first[new], first[last] + WINDOW, bucket[new].view(np.int64)
+        bucket[alone] = mixed(_combined(own, WINDOW)[first[alone]]) >> UNUSED_BITS
+    new = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (first[1:] != first[:-1] + 1)][: len(first)])
+    last = np.r_[new[1:], len(first)][: len(new)] - 1
+    return words, text[new], first[new], first[last] + WINDOW, bucket[new].astype(np.int64)
 
 
 def _joined(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,17 +134,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets that are frequent within a block, with their counts; a null bucket counts all."""
+    """How many documents of a block have a string for each bucket."""
     hashes = WordHashes()
     for texts, _, _ in _blocks(batches):
-        bucket = _runs(texts, hashes, np.empty(0, np.uint64))[-1]
-        found, count = np.unique(bucket, return_counts=True)
-        often = count >= max(2, LARGEST_SHARE * len(bucket) / 2)
-        names, counts = [None, *found[often].tolist()], [len(bucket), *count[often].tolist()]
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(counts, pa.int64())], ["bucket", "n"])
+        _, text, _, _, bucket = _runs(texts, hashes)
+        order = np.lexsort((text, bucket))
+        text, bucket = text[order], bucket[order]
+        once = np.ones(len(text), bool)
+        once[1:] = (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1])
+        found, count = np.unique(bucket[once], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(count, pa.int64())], ["bucket", "n"])
 
 
-def _pack(spread: np.ndarray):
+def _pack(shared, spread: np.ndarray):
     """Packed strings of a task's texts; repeats within a block are settled there.
 
     Of equal strings only those of the smallest doc_id are sent: the others are
@@ -145,7 +156,7 @@ def _pack(spread: np.ndarray):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for texts, doc_ids, identities in _blocks(batches):
-            words, text, begin, end, bucket = _runs(texts, hashes, spread)
+            words, text, begin, end, bucket = _runs(texts, hashes, shared.value, spread)
             packed = pa.array(words.packed(begin, end), pa.binary())
             same = packed.dictionary_encode().indices.to_numpy(zero_copy_only=False)
             least = np.full(len(packed), np.iinfo(np.int64).max)
@@ -155,7 +166,7 @@ def _pack(spread: np.ndarray):
             text, begin, end = (np.r_[a[sent], b] for a, b in ((text, gone_text), (begin, gone_begin), (end, gone_end)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.r_[bucket[sent], identities[gone_text]]),
+                    pa.array(np.r_[bucket[sent], identities[gone_text].astype(np.int64)]),
                     pa.array(doc_ids[text]),
                     pa.array(identities[text]),
                     pa.array((begin - words.text_begins[text]).astype(np.int32)),
@@ -233,11 +244,11 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     `docs` has doc_id, identity and text.  Stretches of one document may overlap.
     """
     counted = docs.mapInArrow(_count_buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counted = written(counted, "passage-buckets")
-    total = counted.filter("bucket is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    large = counted.filter(F.col("bucket").isNotNull() & (F.col("n") > total * LARGEST_SHARE)).collect()
-    spread = np.sort(np.array([r.bucket for r in large], np.int64).view(np.uint64))
-    packed = docs.mapInArrow(_pack(spread), _PACKED)
+    several = written(counted.filter("n > 1"), "passage-buckets")
+    most = several.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] * LARGEST_SHARE
+    spread = np.array([r.bucket for r in several.filter(F.col("n") > max(most, 2)).collect()], np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(several, "bucket"))
+    packed = docs.mapInArrow(_pack(shared, spread), _PACKED)
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_count_windows, _CUTS)
 
 
@@ -268,12 +279,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     others and stay whole; so do texts under 13 words.  Rows that share a doc_id
     take nothing from each other.  A null text counts as empty.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("identity"))
+    rows = docs.select("doc_id", "text", F.hash("text").alias("identity"))
     stretches = repeated_stretches(rows.filter("doc_id is not null and text is not null"))
     cuts = written(
         stretches.groupBy("doc_id", "identity").agg(F.collect_set(F.struct("begin", "end")).alias("cuts")), "passage-cuts"
     )
-    hinted = maybe_in(rows, cuts, "identity", "has_cuts")
+    hinted = maybe_in(rows, cuts, "doc_id", "has_cuts")
     whole = hinted.filter("not has_cuts").select("doc_id", "text", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))
     cut = hinted.filter("has_cuts").join(cuts, ["doc_id", "identity"], "left").select("doc_id", "text", "cuts")
     remaining = F.arrow_udf(_remaining, "n_words long, n_removed long, kept_sha256 string")

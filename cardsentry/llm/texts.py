@@ -79,16 +79,44 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the largest bitmap of keys: 32 MB.
+MOST_BITS = 1 << 28
+
+
+def _key_bits(wanted: DataFrame, key: str) -> tuple[int, DataFrame]:
+    """The size of a bitmap with a bit set for each whole number `key`, and its parts of 32,768 bits."""
+    bits = min(MOST_BITS, 1 << max(15, (16 * wanted.count()).bit_length()))
+    at = F.pmod(F.col(key), F.lit(bits)) + 1  # bitmap positions count from 1
+    return bits, wanted.groupBy(F.bitmap_bucket_number(at).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_bitmap")
+    )
+
+
+def key_bitmap(wanted: DataFrame, key: str) -> np.ndarray:
+    """A bitmap of the keys, 32 MB at most, for use inside tasks: see `in_bitmap`."""
+    bits, parts = _key_bits(wanted, key)
+    bitmap = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in parts.collect():
+        bitmap[row._part - 1] = np.frombuffer(row._bitmap, np.uint8)
+    return bitmap.ravel()
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False where an unsigned key is surely not among those of the bitmap."""
+    at = keys & np.uint64(8 * len(bitmap) - 1)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def maybe_in(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
     """`rows` with a boolean column `name`: false where the whole number `key` is surely not in `wanted`.
 
-    Each wanted key sets a bit of a bitmap of 32 MB at most, which alone is
-    broadcast.  Rows marked false then need no join, so their texts no shuffle.
+    Only a bitmap of the wanted keys is broadcast.  Rows marked false then need
+    no join, so their texts no shuffle.
     """
-    bits = min(1 << 28, 1 << max(15, (16 * wanted.count()).bit_length()))
-    at = F.pmod(F.col(key), F.lit(bits)) + 1  # bitmap positions count from 1
-    part, place = F.bitmap_bucket_number(at), F.bitmap_bit_position(at)
-    bitmap = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_bitmap"))
+    bits, bitmap = _key_bits(wanted, key)
+    at = F.pmod(F.col(key), F.lit(bits)) + 1
+    place = F.bitmap_bit_position(at)
     byte = F.conv(F.hex(F.substring("_bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = F.coalesce(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1, F.lit(False))
-    return rows.join(F.broadcast(bitmap), part == F.col("_part"), "left").withColumn(name, is_set).drop("_part", "_bitmap")
+    found = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(at) == F.col("_part"), "left")
+    return found.withColumn(name, is_set).drop("_part", "_bitmap")
