@@ -44,6 +44,11 @@ WHERE CAST(window_start AT TIME ZONE 'UTC' AS DATE) = DATE '2025-03-10'
 QUALIFY row_number() OVER (PARTITION BY card_id, window_start ORDER BY batch_id DESC, available_at DESC) = 1
 """
 
+ONLINE_STORE_PURGE_SQL = """
+SELECT key, payload, expires_at AT TIME ZONE 'UTC' AS expires_at FROM online_snapshot
+WHERE expires_at > TIMESTAMPTZ '2025-03-31 00:00:00+00'
+"""
+
 # DuckDB: decode the live 'features:' records as of the snapshot time.
 READ_ONLINE_SQL = r"""
 WITH live AS (
@@ -116,7 +121,7 @@ def feature_backfill(
     Rejected rows go to `quarantine_path` with their reason; the valid ones
     become feature rows (whole-day scope, as the stream computes them) stamped
     with `batch_id` and `available_at = window_end`.  Rerunning with the same
-    batch_id replaces the partitions it wrote.
+    batch_id replaces the rows it wrote.
     """
     # Two passes over the columnar input (quarantine, then features) cost less
     # than caching a table of landed events.
@@ -124,7 +129,7 @@ def feature_backfill(
     checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
     valid = checked.filter("is_valid").drop("is_valid", "reject_reason")
     rows = offline.stamp_batch(windows.card_features(valid), batch_id)
-    offline.write_offline(rows, store_path)
+    offline.write_offline(rows, store_path, batch_id)
     return offline.read_offline_store(spark, store_path)
 
 
@@ -142,10 +147,18 @@ def run_dual_write_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_offline_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "compaction")
-    return offline.compact_offline(
-        read_table(spark, data_dir, "offline_features"), f"{root}/offline", f"{root}/staging"
-    )
+    """The stored feature history, loaded as one batch and compacted in place."""
+    store = new_work_dir(spark, "compaction")
+    offline.write_offline(read_table(spark, data_dir, "offline_features"), store, 0)
+    return offline.compact_offline(spark, store)
+
+
+def run_online_store_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the online store still holds after expired records are taken out of it."""
+    store = new_work_dir(spark, "online-purge")
+    online.write_online(read_table(spark, data_dir, "online_snapshot"), store, 0, None)
+    online.purge_online(spark, store, snapshot_time())
+    return online.read_online_table(spark, store)
 
 
 def online_refresh(

@@ -1,16 +1,17 @@
 """Writing one feature batch to both stores from a single computation.
 
 The two stores share no transaction.  Both writes are idempotent per
-`batch_id` (each lands in partitions tagged with it, replaced on a rerun), so
-retrying a batch that failed between the two writes repairs it.
+`batch_id` (each is one write of its table, replaced on a rerun), so retrying a
+batch that failed between the two writes repairs it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
-from cardsentry.sources import offline, online
+from cardsentry.schema import ENTITY_KEY
+from cardsentry.sources import offline
+from cardsentry.sources.sinks import OfflineStore, OnlineTable, write_to_sinks
 
 
 def dual_write(
@@ -24,23 +25,14 @@ def dual_write(
 ) -> DataFrame:
     """Write one feature batch to the online and then the offline store.
 
-    The batch is computed once (persisted), counted, written online (newest
-    window per card, 24-hour expiry) and appended offline under its batch_id,
-    and the cache is always released.  Returns one row: batch_id, offline_rows
-    and online_keys.  An empty batch writes nothing.
+    Online goes the newest window of each card with a 24-hour expiry, offline
+    every row under its batch_id.  Returns one row: batch_id, offline_rows and
+    online_keys.  An empty batch writes nothing.
     """
-    cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_rows = cached.count()
-        n_keys = 0
-        if n_rows:
-            stamped = offline.stamp_batch(cached, batch_id, available_at)
-            current = offline.latest_per_entity(stamped)
-            records = online.online_records(current, now, keep=("window_start",))
-            n_keys = online.write_online(records, online_path, batch_id)
-            offline.write_offline(stamped, offline_path)
-    finally:
-        cached.unpersist()
+    sinks = [OnlineTable(online_path), OfflineStore(offline_path)]
+    n_rows = write_to_sinks(batch, batch_id, sinks, now, available_at)
+    stored = offline.offline_table(offline_path).read(spark, lambda name: name == f"batch-{batch_id}")
+    n_keys = stored.select(ENTITY_KEY).distinct().count() if n_rows else 0
     return spark.createDataFrame(
         [(int(batch_id), int(n_rows), int(n_keys))], "batch_id bigint, offline_rows bigint, online_keys bigint"
     )

@@ -1,10 +1,9 @@
 """The offline feature store: append-only feature history in Parquet.
 
-Layout: `<path>/event_date=YYYY-MM-DD/batch_id=N/part-*.parquet`.  Every
+Each batch is one write of a versioned table, partitioned by `event_date`.  Every
 emitted version of a card-hour is kept, stamped with the `batch_id` that wrote
-it and its `available_at` time.  Writes use dynamic partition overwrite, so a
-retried batch replaces exactly the partitions it wrote before and never
-duplicates rows.
+it and its `available_at` time, until the store is compacted.  A retried batch
+replaces its own write and never duplicates rows.
 
 `event_date` is the UTC date of `window_end`; the 23:00 hour is therefore
 filed under the next day, and reading day d means partitions d and d + 1.
@@ -19,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.schema import ENTITY_KEY, FEATURE_ROW_COLUMNS, OFFLINE_COLUMNS, feature_type
+from cardsentry.sources.versioned import VersionedTable
+
+#: Files that the rows of one date are spread over when the store is compacted.
+FILES_PER_DATE = 8
 
 OFFLINE_SCHEMA = T.StructType(
     [
@@ -47,20 +50,18 @@ def stamp_batch(features: DataFrame, batch_id: int, available_at: Column | None
     return out.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("available_at", when)
 
 
-def write_offline(rows: DataFrame, path: str) -> None:
-    """Append stamped feature rows, replacing only the partitions they touch."""
-    (
-        rows.select(*OFFLINE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "batch_id")
-        .parquet(path)
-    )
+def offline_table(path: str) -> VersionedTable:
+    return VersionedTable(path, OFFLINE_SCHEMA, ("event_date",))
+
+
+def write_offline(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add stamped feature rows as one batch; the same batch again replaces them."""
+    offline_table(path).write(rows, f"batch-{batch_id}")
 
 
 def read_offline_store(spark: SparkSession, path: str) -> DataFrame:
     """Every stored version, in the column order of a stored feature row."""
-    return spark.read.schema(OFFLINE_SCHEMA).parquet(path).select(*OFFLINE_COLUMNS)
+    return offline_table(path).read(spark).select(*OFFLINE_COLUMNS)
 
 
 def latest_versions(features: DataFrame) -> DataFrame:
@@ -99,17 +100,16 @@ def read_offline_day(features: DataFrame, day: dt.date) -> DataFrame:
     return latest_versions(features.filter(day_filter(day)))
 
 
-def compact_offline(source: DataFrame, store_path: str, staging_path: str) -> DataFrame:
-    """Rewrite `store_path` keeping only the last version of each card-hour.
+def compact_offline(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite the store at `path` with only the last version of each card-hour; returns it.
 
-    The compacted rows are first written to `staging_path`, which cuts the
-    lineage to the source (the source may be the store itself), then they
-    replace the (event_date, batch_id) partitions they belong to, so the store
-    keeps one layout and takes further batches.  A partition whose every row is
-    superseded is left to the store's retention; reads through `latest_versions`
-    pass over it.  Returns the store as it lies.
+    Rows are gathered by date before they are written, each date into at most
+    FILES_PER_DATE files.  The batches that went in leave the storage once the
+    new rows count; later batches add to them as before.
     """
-    spark = source.sparkSession
-    latest_versions(source).select(*OFFLINE_COLUMNS).write.mode("overwrite").parquet(staging_path)
-    write_offline(spark.read.schema(OFFLINE_SCHEMA).parquet(staging_path), store_path)
-    return read_offline_store(spark, store_path)
+    table = offline_table(path)
+    names = table.names(spark)
+    last = latest_versions(table.read(spark))
+    gathered = last.repartition("event_date", F.pmod(F.xxhash64(ENTITY_KEY), F.lit(FILES_PER_DATE)))
+    table.replace(names, {"compacted": gathered})
+    return read_offline_store(spark, path)

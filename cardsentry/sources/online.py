@@ -3,11 +3,11 @@
 A record is `key = 'features:<card_id>'`, a JSON payload holding the eight
 features and `_updated_at`, and `expires_at` 86,400 s after the write.
 
-The Parquet-backed online table is a log partitioned by `batch_id`; a write
-upserts by appending the batch's records (a retried batch replaces its own
-partition), and a read keeps the newest record per key: the greatest feature
-window, then the greatest batch.  So a late update to an old window never
-replaces a newer one.  `write_online_client` is the hook for a real key-value
+The Parquet-backed online table takes each batch's records as one write (a
+retried batch replaces its own), and a read keeps the newest record per key: the
+greatest feature window, then the greatest batch.  So a late update to an old
+window never replaces a newer one.  `purge_online` takes expired and superseded
+records out of storage.  `write_online_client` is the hook for a real key-value
 store: each executor pushes its partition to a caller-supplied client.
 """
 
@@ -29,6 +29,7 @@ from cardsentry.schema import (
     ONLINE_KEY_PREFIX,
     ONLINE_TTL_SECONDS,
 )
+from cardsentry.sources.versioned import VersionedTable
 
 ONLINE_TABLE_SCHEMA = T.StructType(
     [
@@ -155,8 +156,8 @@ def lookup_features(requests: DataFrame, live: DataFrame) -> DataFrame:
 def write_online(records: DataFrame, path: str, batch_id: int, window_start: str | None = "window_start") -> int:
     """Upsert records into the online table at `path`; returns the number of keys.
 
-    Empty input writes nothing.  The batch lands in its own `batch_id`
-    partition, so writing the same batch again leaves the table unchanged.
+    Empty input writes nothing.  Writing the same batch again leaves the table
+    unchanged.
     """
     rows = records.select(
         "key",
@@ -168,30 +169,50 @@ def write_online(records: DataFrame, path: str, batch_id: int, window_start: str
     try:
         n = rows.select("key").distinct().count()
         if n:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
+            online_table(path).write(rows, f"batch-{batch_id}")
         return n
     finally:
         rows.unpersist()
 
 
-def read_online_table(spark: SparkSession, path: str) -> DataFrame:
-    """Current record per key of the online table (newest window, then batch)."""
-    log = spark.read.schema(ONLINE_TABLE_SCHEMA).parquet(path)
+def online_table(path: str) -> VersionedTable:
+    return VersionedTable(path, ONLINE_TABLE_SCHEMA)
+
+
+def _current(log: DataFrame) -> DataFrame:
+    """The newest record of each key: the greatest feature window, then the greatest batch."""
     order = F.struct(F.coalesce("window_start", ts_literal("1970-01-01 00:00:00")), "batch_id")
-    best = F.max_by(F.struct("key", "payload", "expires_at"), order)
-    return log.groupBy("key").agg(best.alias("_r")).select("_r.*")
+    return log.groupBy("key").agg(F.max_by(F.struct(*ONLINE_TABLE_SCHEMA.names), order).alias("_r")).select("_r.*")
+
+
+def read_online_table(spark: SparkSession, path: str) -> DataFrame:
+    """Current record per key of the online table; expired ones included."""
+    return _current(online_table(path).read(spark)).select("key", "payload", "expires_at")
+
+
+def purge_online(spark: SparkSession, path: str, as_of: Column) -> int:
+    """Take expired and superseded records out of the online table's storage; returns how many.
+
+    What stays is each key's current record if it expires after `as_of`.  A key
+    whose current record has expired goes as a whole: an older record with a
+    later expiry doesn't come back.  Further batches may be written afterwards.
+    """
+    table = online_table(path)
+    names = table.names(spark)
+    stored = table.read(spark)
+    before = stored.count()
+    table.replace(names, {"live": _current(stored).filter(F.col("expires_at") > as_of)})
+    return before - table.read(spark).count()
 
 
 def write_online_client(records: DataFrame, client_factory: Callable[[], object], chunk: int = 500) -> None:
     """Push records to an external key-value store from the executors.
 
     `client_factory()` runs once per partition and must return an object with
-    `set(key, value, expires_at)` and an optional `flush()`.  Records are sent
+    `set(key, value, expires_at)` and an optional `flush()`.  Where `records` has
+    a window_start, it is passed as a fourth argument: the client must then keep
+    the record of the newer window (a conditional put), so that neither a retry
+    nor a late change to an older hour replaces a newer record.  Records are sent
     in bounded chunks, so no partition is held in memory at once.
     """
 
@@ -199,11 +220,12 @@ def write_online_client(records: DataFrame, client_factory: Callable[[], object]
         client = client_factory()
         n = 0
         for r in rows:
-            client.set(r["key"], r["payload"], r["expires_at"])
+            client.set(*r)
             n += 1
             if n % chunk == 0 and hasattr(client, "flush"):
                 client.flush()
         if hasattr(client, "flush"):
             client.flush()
 
-    records.select("key", "payload", "expires_at").foreachPartition(push)
+    version = ["window_start"] if "window_start" in records.columns else []
+    records.select("key", "payload", "expires_at", *version).foreachPartition(push)

@@ -6,14 +6,18 @@ Two queries share one source:
   (`stream_window_features`, update mode) and, per micro-batch, turns the
   changed windows into feature rows and writes them to both stores;
 * the record query is stateless: it quarantines invalid records with their
-  reason and counts, per hour window, the valid events that arrive after the
-  watermark has passed the window's end (Spark drops those from the hourly
-  aggregate).
-
-Every write of batch b lands in partitions tagged `batch_id = b` with dynamic
-partition overwrite, and the batch's `available_at` is stored the first time
-the batch runs, so a retried or replayed batch rewrites exactly its own
-output.  Restarting from the checkpoints resumes without loss or duplicates.
+  reason and counts the valid events of each card and hour.  What is missing
+  from the hourly aggregate in the end arrived after the watermark had passed
+  the hour.
+
+Everything that batch b writes is tagged with b, and the batch's `available_at`
+is stored the first time the batch runs, so a retried or replayed batch rewrites
+exactly its own output.  Restarting from the checkpoints resumes without loss or
+duplicates.
+
+The window log, from which changed days are put together, is compacted while the
+stream runs: a batch reads a bounded number of writes, and of those only days
+that the watermark has not closed.
 """
 
 from __future__ import annotations
@@ -22,7 +26,6 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +36,16 @@ from cardsentry.functions.scalar import amount_zscore
 from cardsentry.operators.windows import stddev_guard
 from cardsentry.schema import ENTITY_KEY, FEATURE_ROW_COLUMNS
 from cardsentry.sources import offline, online
-from cardsentry.sources.dual_write import dual_write
 from cardsentry.sources.events import parse_events
-from cardsentry.streaming.windows import STATE_COLUMNS, WATERMARK, stream_window_features
+from cardsentry.sources.sinks import FeatureSink, OfflineStore, OnlineTable, write_to_sinks
+from cardsentry.sources.versioned import VersionedTable, table_exists
+from cardsentry.streaming.windows import STATE_COLUMNS, WATERMARK, final_state, stream_window_features
 
 TRIGGER_INTERVAL = "5 seconds"
 
+#: Writes of the window log that a batch may have to read before they are compacted.
+MOST_OPEN_WRITES = 32
+
 _TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "timestamp": T.TimestampType()}
 
 _LOG_SCHEMA = T.StructType(
@@ -84,12 +91,8 @@ class StreamPaths:
         return f"{self.root}/quarantine"
 
     @property
-    def late_events(self) -> str:
-        return f"{self.root}/late_events"
-
-    @property
-    def record_batches(self) -> str:
-        return f"{self.root}/record_batches"
+    def arrivals(self) -> str:
+        return f"{self.root}/arrivals"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -109,34 +112,57 @@ def broker_clock(batch: DataFrame) -> dt.datetime:
     return batch.agg(F.max("last_arrival")).first()[0]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at `path`."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def batch_time(spark: SparkSession, paths: StreamPaths, batch_id: int, batch: DataFrame, clock) -> dt.datetime:
     """The batch's available_at, fixed the first time the batch runs."""
     folder = f"{paths.batches}/batch_id={batch_id}"
-    if _exists(spark, folder):
+    if table_exists(spark, folder):
         return spark.read.parquet(folder).first()["available_at"]
     when = clock(batch)
     spark.createDataFrame([(when,)], "available_at timestamp").coalesce(1).write.mode("overwrite").parquet(folder)
     return when
 
 
+def window_log(paths: StreamPaths) -> VersionedTable:
+    """Every emitted version of the stream's windows, one write for each batch."""
+    return VersionedTable(paths.window_log, _LOG_SCHEMA, ("day",))
+
+
+def _latest_windows(log: DataFrame) -> DataFrame:
+    best = F.max_by(F.struct(*log.columns), F.col("batch_id"))
+    return log.groupBy("grain", ENTITY_KEY, "window_start").agg(best.alias("_r")).select("_r.*")
+
+
+def compact_window_log(
+    spark: SparkSession, paths: StreamPaths, batch_id: int, most: int = MOST_OPEN_WRITES, delay: str = WATERMARK
+) -> bool:
+    """Fold the batches before `batch_id` into their windows' last versions, if there are `most` of them.
+
+    Days that can't change any more, as the watermark has passed their end, are
+    put apart and not read by later batches.  The batch itself is left alone: it
+    may be retried.  Returns whether anything was folded.
+    """
+    log = window_log(paths)
+    names = [n for n in log.names(spark) if not n.startswith("closed") and n != f"batch-{batch_id}"]
+    if len(names) < most:
+        return False
+    latest = _latest_windows(log.read(spark, lambda n: n in names)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The watermark is at least the start of the newest hour less the delay.
+        newest = latest.filter("grain = '1h'").agg(F.max("window_start").alias("t"))
+        passed = newest.select(F.to_date(F.col("t") - F.expr(f"interval {delay}"))).first()[0]
+        closed = F.coalesce(F.col("day") < F.lit(passed), F.lit(False))
+        parts = {"open": latest.filter(~closed)}
+        if not latest.filter(closed).isEmpty():
+            parts["closed"] = latest.filter(closed)
+        log.replace(names, parts)
+    finally:
+        latest.unpersist()
+    return True
+
+
 def feature_rows_for(log: DataFrame, changed: DataFrame) -> DataFrame:
     """Feature rows of every hour of the changed (card, day)s, from the log's latest versions."""
-    best = F.max_by(F.struct(*log.columns), F.col("batch_id"))
-    latest = (
-        log.join(changed, [ENTITY_KEY, "day"], "left_semi")
-        .groupBy("grain", ENTITY_KEY, "window_start")
-        .agg(best.alias("_r"))
-        .select("_r.*")
-    )
+    latest = _latest_windows(log.join(changed, [ENTITY_KEY, "day"], "left_semi"))
     hours = latest.filter(F.col("grain") == "1h").select(
         ENTITY_KEY,
         "day",
@@ -162,7 +188,12 @@ def feature_rows_for(log: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def write_feature_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths, clock: Callable = wall_clock
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    paths: StreamPaths,
+    clock: Callable = wall_clock,
+    sinks: list[FeatureSink] | None = None,
 ) -> None:
     """Handle one micro-batch of changed windows (the `foreachBatch` body)."""
     rows = batch.withColumn("day", F.to_date("window_start")).withColumn(
@@ -173,79 +204,50 @@ def write_feature_batch(
         if not days:
             return
         when = batch_time(spark, paths, batch_id, rows, clock)
-        (
-            rows.select(*[f.name for f in _LOG_SCHEMA.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch_id")
-            .parquet(paths.window_log)
-        )
-        log = (
-            spark.read.schema(_LOG_SCHEMA)
-            .parquet(paths.window_log)
-            .filter(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
-        )
+        compact_window_log(spark, paths, batch_id)
+        log = window_log(paths)
+        log.write(rows, f"batch-{batch_id}")
+        kept = log.read(spark, lambda n: not n.startswith("closed"))
         changed = rows.select(ENTITY_KEY, "day").distinct()
-        features = feature_rows_for(log, changed)
+        features = feature_rows_for(kept.filter(F.col("day").isin(days) & (F.col("batch_id") <= batch_id)), changed)
         now = online.ts_literal(when)
-        dual_write(spark, features, batch_id, paths.online, paths.offline, now, available_at=now)
-        fresh = rows.filter(F.col("grain") == "1h").select(
-            ENTITY_KEY,
-            "window_start",
-            "last_arrival",
-            now.alias("written_at"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            paths.freshness
-        )
+        write_to_sinks(features, batch_id, default_sinks(paths) if sinks is None else sinks, now, available_at=now)
+        log_online_writes(rows, batch_id, now, paths)
     finally:
         rows.unpersist()
 
 
-def write_record_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths,
-                       delay_seconds: int = 300) -> None:
-    """Quarantine invalid records and count late events of one micro-batch.
+def default_sinks(paths: StreamPaths) -> list[FeatureSink]:
+    return [OnlineTable(paths.online), OfflineStore(paths.offline)]
+
+
+def log_online_writes(rows: DataFrame, batch_id: int, now, paths: StreamPaths) -> None:
+    """One row per card-hour written: when, and up to which arrival time the batch had read."""
+    read_until = rows.agg(F.max("last_arrival")).first()[0] + dt.timedelta(microseconds=1)
+    rows.filter(F.col("grain") == "1h").select(
+        ENTITY_KEY,
+        "window_start",
+        "last_arrival",
+        online.ts_literal(read_until).alias("read_until"),
+        now.alias("written_at"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.freshness)
+
+
+def write_record_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Quarantine the invalid records of one micro-batch and count the valid ones per card and hour."""
+    parsed = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def store(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
-    The watermark of batch b is the greatest valid event time of the batches
-    before b, minus the delay, the rule Spark applies to the feature query.
-    An event is late for its hour when the hour's end is at or before it.
-    """
-    parsed = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if parsed.isEmpty():
-            return
-        parsed.filter(~F.col("is_valid")).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.quarantine)
-        valid = parsed.filter("is_valid")
-        watermark = None
-        if _exists(spark, paths.record_batches):
-            prev = (
-                spark.read.parquet(paths.record_batches)
-                .filter(F.col("batch_id") < batch_id)
-                .agg(F.max("max_event_time"))
-                .first()[0]
-            )
-            if prev is not None:
-                watermark = prev - dt.timedelta(seconds=delay_seconds)
-        if watermark is not None:
-            hour = F.window("event_time", "1 hour")
-            late = (
-                valid.withColumn("_w", hour)
-                .filter(F.col("_w.end") <= F.lit(watermark))
-                .groupBy(ENTITY_KEY, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
-                .agg(F.count(F.lit(1)).alias("dropped_events"))
-                .withColumn("watermark", F.lit(watermark))
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            )
-            late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                paths.late_events
-            )
-        valid.agg(F.max("event_time").alias("max_event_time")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            paths.record_batches
+        store(parsed.filter(~F.col("is_valid")), paths.quarantine)
+        hours = parsed.filter("is_valid").groupBy("batch_id", ENTITY_KEY, F.window("event_time", "1 hour").alias("_w"))
+        arrived = hours.agg(F.count(F.lit(1)).alias("arrived"))
+        store(
+            arrived.select(ENTITY_KEY, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "arrived", "batch_id"),
+            paths.arrivals,
         )
     finally:
         parsed.unpersist()
@@ -256,9 +258,13 @@ def start_feature_stream(
     paths: StreamPaths,
     trigger: dict | None = None,
     clock: Callable = wall_clock,
+    sinks: list[FeatureSink] | None = None,
 ) -> list[StreamingQuery]:
     """Start the feature and record queries over a stream of broker records.
 
+    Feature rows go to `sinks`, by default the online table and the offline store
+    under `paths`.
+
     `trigger` defaults to a 5-second processing-time trigger; pass
     `{"availableNow": True}` to drain what is there and stop.
     """
@@ -269,7 +275,7 @@ def start_feature_stream(
     windows = stream_window_features(valid, watermark=WATERMARK)
     feature_q = (
         windows.writeStream.outputMode("update")
-        .foreachBatch(lambda df, b: write_feature_batch(spark, df, b, paths, clock))
+        .foreachBatch(lambda df, b: write_feature_batch(spark, df, b, paths, clock, sinks))
         .option("checkpointLocation", paths.checkpoint("features"))
         .trigger(**trig)
         .start()
@@ -290,21 +296,23 @@ def read_feature_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def read_window_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    from cardsentry.streaming.windows import final_state
-
-    return final_state(spark.read.schema(_LOG_SCHEMA).parquet(paths.window_log))
+    return final_state(window_log(paths).read(spark))
 
 
 def read_late_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Late events per card and hour window, over all batches."""
-    schema = "card_id string, window_start timestamp, window_end timestamp, dropped_events bigint, watermark timestamp, batch_id bigint"
-    if not _exists(spark, paths.late_events):
-        return spark.createDataFrame([], schema).drop("watermark", "batch_id")
-    return (
-        spark.read.schema(schema).parquet(paths.late_events)
-        .groupBy(ENTITY_KEY, "window_start", "window_end")
-        .agg(F.sum("dropped_events").alias("dropped_events"))
-    )
+    """Events per card and hour that the hourly aggregate dropped as late.
+
+    They are the valid events that arrived less those the aggregate counts, so
+    both queries must have read the topic up to the same record.
+    """
+    if not table_exists(spark, paths.arrivals):
+        return spark.createDataFrame([], "card_id string, window_start timestamp, window_end timestamp, dropped_events bigint")
+    schema = "card_id string, window_start timestamp, window_end timestamp, arrived bigint, batch_id bigint"
+    keys = [ENTITY_KEY, "window_start", "window_end"]
+    arrived = spark.read.schema(schema).parquet(paths.arrivals).groupBy(*keys).agg(F.sum("arrived").alias("arrived"))
+    counted = read_window_state(spark, paths).filter("grain = '1h'").select(*keys, "txn_count")
+    dropped = F.col("arrived") - F.coalesce("txn_count", F.lit(0))
+    return arrived.join(counted, keys, "left").select(*keys, dropped.alias("dropped_events")).filter("dropped_events > 0")
 
 
 def read_freshness(spark: SparkSession, paths: StreamPaths) -> DataFrame:

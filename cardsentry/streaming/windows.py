@@ -10,40 +10,47 @@ still count in its day.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.operators.windows import WindowSpec
+from cardsentry.operators.windows import DAILY, HOURLY, WindowSpec
 from cardsentry.schema import ENTITY_KEY
 
 WATERMARK = "5 minutes"
 
-HOURLY_STREAM = WindowSpec(
-    "1h",
-    "1 hour",
-    (
-        ("txn_count", "count(1)"),
-        ("amount_sum", "sum(amount)"),
-        ("amount_avg", "avg(amount)"),
-        ("amount_max", "max(amount)"),
-        ("distinct_categories", "cast(size(collect_set(merchant_category)) as bigint)"),
-        ("last_arrival", "max(kafka_timestamp)"),
-    ),
-    WATERMARK,
+
+def streamed(spec: WindowSpec, names: dict[str, str]) -> WindowSpec:
+    """A batch window for a stream: the same aggregates, under the names of the stream's state.
+
+    A streaming aggregate can't count distinct values, but it can collect them.
+    """
+    distinct = re.compile(r"count\(DISTINCT (\w+)\)")
+    aggregates = [(names[n], distinct.sub(r"cast(size(collect_set(\1)) as bigint)", e)) for n, e in spec.aggregates]
+    return WindowSpec(spec.name, spec.duration, (*aggregates, ("last_arrival", "max(kafka_timestamp)")), WATERMARK)
+
+
+HOURLY_STREAM = streamed(
+    HOURLY,
+    {
+        "txn_count_1h": "txn_count",
+        "txn_amount_sum_1h": "amount_sum",
+        "txn_amount_avg_1h": "amount_avg",
+        "txn_amount_max_1h": "amount_max",
+        "distinct_merchant_categories_1h": "distinct_categories",
+    },
 )
 
-DAILY_STREAM = WindowSpec(
-    "24h",
-    "24 hours",
-    (
-        ("txn_count", "count(1)"),
-        ("amount_avg", "avg(amount)"),
-        ("amount_stddev", "stddev_samp(amount)"),
-        ("amount_min", "min(amount)"),
-        ("day_max", "max(amount)"),
-        ("last_arrival", "max(kafka_timestamp)"),
-    ),
-    WATERMARK,
+DAILY_STREAM = streamed(
+    DAILY,
+    {
+        "txn_count_24h": "txn_count",
+        "txn_amount_avg_24h": "amount_avg",
+        "_sd": "amount_stddev",
+        "_min": "amount_min",
+        "_max": "day_max",
+    },
 )
 
 # Every column of the unioned aggregate, in order; a grain leaves the others NULL.

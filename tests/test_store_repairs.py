@@ -11,9 +11,9 @@ def test_store_takes_batches_after_compaction_in_place(spark, odd, tmp_path):
     rows = spark.read.parquet(f"{odd}/offline_features.parquet").dropDuplicates(["card_id", "window_start"])
     store = f"{tmp_path}/store"
     for batch in (10_001, 10_002):
-        offline.write_offline(rows.withColumn("batch_id", F.lit(batch).cast("long")), store)
-    offline.compact_offline(offline.read_offline_store(spark, store), store, f"{tmp_path}/staged-1")
-    offline.write_offline(rows.limit(5).withColumn("batch_id", F.lit(10_003).cast("long")), store)
+        offline.write_offline(rows.withColumn("batch_id", F.lit(batch).cast("long")), store, batch)
+    assert offline.compact_offline(spark, store).count() == rows.count()
+    offline.write_offline(rows.limit(5).withColumn("batch_id", F.lit(10_003).cast("long")), store, 10_003)
     for turn in (2, 3):
         latest = offline.latest_versions(offline.read_offline_store(spark, store))
         assert latest.count() == rows.count()
@@ -21,7 +21,7 @@ def test_store_takes_batches_after_compaction_in_place(spark, odd, tmp_path):
             10_002: rows.count() - 5,
             10_003: 5,
         }
-        offline.compact_offline(offline.read_offline_store(spark, store), store, f"{tmp_path}/staged-{turn}")
+        assert offline.compact_offline(spark, store).count() == rows.count()
 
 
 def test_only_one_complete_object_passes(spark):
