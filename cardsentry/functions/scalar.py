@@ -79,9 +79,10 @@ def epoch_micros(c: str | Column) -> Column:
 def complete_object(text: Column) -> Column:
     """The text if it is one complete JSON object and nothing else, else NULL.
 
-    Parsers stop at the end of the first value; inside brackets, text that
-    follows it is an error or a second element.
+    A parser stops at the end of the first value.  Put into an array, with and
+    without an element after it, a complete object counts as exactly one; text
+    behind it that closes the array early fails one of the two counts.
     """
-    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.schema_of_variant(F.variant_get(doc, "$[0]", "variant"))
-    return F.when(first.startswith("OBJECT") & F.variant_get(doc, "$[1]", "variant").isNull(), text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & (alone == 1) & (followed == 2), text)

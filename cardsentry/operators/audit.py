@@ -8,13 +8,87 @@ as one shuffle per side and never collects rows on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.schema import ENTITY_KEY, FEATURE_COLUMNS
 
 REL_TOLERANCE = 1e-6
 
+#: What tells one delivery of a transaction from another, arrival times aside.
+_DELIVERED = ("card_id", "amount", "merchant", "merchant_category", "timestamp", "is_fraud_label")
+
+
+def differing_features(a: str, b: str) -> Column:
+    """How many model features differ between two struct columns.
+
+    Values agree when both are null or |a - b| <= 1e-6 * max(1, |a|, |b|).
+    """
+    def differs(name: str) -> Column:
+        x, y = F.col(f"{a}.{name}").cast("double"), F.col(f"{b}.{name}").cast("double")
+        close = F.abs(x - y) <= REL_TOLERANCE * F.greatest(F.lit(1.0), F.abs(x), F.abs(y))
+        return (~F.coalesce(close | x.eqNullSafe(y), F.lit(False))).cast("int")
+
+    return sum((differs(c) for c in FEATURE_COLUMNS), F.lit(0))
+
+
+def compare_history(stream: DataFrame, history: DataFrame) -> DataFrame:
+    """Every card and hour of two sets of feature rows: counts, differing features and a status.
+
+    Status is missing_stream or missing_history for an hour on one side only,
+    else match or drift.
+    """
+    keys = [ENTITY_KEY, "window_start"]
+    sides = [rows.select(*keys, F.struct(*FEATURE_COLUMNS).alias(n)) for n, rows in (("_s", stream), ("_h", history))]
+    both = sides[0].join(sides[1], keys, "full_outer")
+    differing = F.when(F.col("_s").isNotNull() & F.col("_h").isNotNull(), differing_features("_s", "_h")).cast("int")
+    status = (
+        F.when(F.col("_s").isNull(), "missing_stream")
+        .when(F.col("_h").isNull(), "missing_history")
+        .when(F.col("differing") == 0, "match")
+        .otherwise("drift")
+    )
+    counts = [F.col(f"{side}.txn_count_1h").alias(n) for side, n in (("_s", "stream_count"), ("_h", "history_count"))]
+    return both.withColumn("differing", differing).select(*keys, *counts, "differing", status.alias("status"))
+
+
+def compare_stores(records: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Each card's online features, and whether the warehouse's newest hour of the card holds the same.
+
+    `records` are decoded online records, `warehouse` feature rows with batch_id,
+    of which an hour's last batch counts.  A card that one side lacks isn't equal.
+    """
+    newest = F.max_by(F.struct("window_start", *FEATURE_COLUMNS), F.struct("window_start", "batch_id"))
+    online = records.select(ENTITY_KEY, F.struct(*FEATURE_COLUMNS).alias("_o"))
+    both = online.join(warehouse.groupBy(ENTITY_KEY).agg(newest.alias("_w")), ENTITY_KEY, "full_outer")
+    equal = F.col("_o").isNotNull() & F.col("_w").isNotNull() & (differing_features("_o", "_w") == 0)
+    return both.select(ENTITY_KEY, "_w.window_start", *[f"_o.{c}" for c in FEATURE_COLUMNS], equal.alias("stores_equal"))
+
+
+def audit_landing(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each transaction id of two sets of deliveries: rows on each side and a status.
+
+    Status is missing_message or not_landed for a transaction on one side only,
+    match when every combination of values occurs equally often on both, else
+    changed.  Nulls equal nulls and NaN amounts count as null.  Equal rows are
+    counted, never paired.  Rows without a txn_id are left out.
+    """
+    def side(rows: DataFrame, messages: int) -> DataFrame:
+        values = [F.nanvl("amount", F.lit(None)).alias(c) if c == "amount" else F.col(c) for c in _DELIVERED]
+        own = [F.lit(n).cast("long").alias(c) for n, c in ((messages, "messages"), (1 - messages, "landed_rows"))]
+        return rows.filter("txn_id is not null").select("txn_id", *values, *own)
+
+    sums = [F.sum(c).alias(c) for c in ("messages", "landed_rows")]
+    distinct = side(messages, 1).unionByName(side(landed, 0)).groupBy("txn_id", *_DELIVERED).agg(*sums)
+    found = distinct.groupBy("txn_id").agg(*sums, F.bool_and(F.col("messages") == F.col("landed_rows")).alias("_same"))
+    status = (
+        F.when(F.col("messages") == 0, "missing_message")
+        .when(F.col("landed_rows") == 0, "not_landed")
+        .when(F.col("_same"), "match")
+        .otherwise("changed")
+    )
+    return found.select("txn_id", "messages", "landed_rows", status.alias("status"))
+
 
 def audit_consistency(online: DataFrame, offline_latest: DataFrame, rel: float = REL_TOLERANCE) -> DataFrame:
     """One row per card and feature: online_value, offline_value and a status.

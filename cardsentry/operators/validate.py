@@ -44,6 +44,12 @@ def validate_events(events: DataFrame, time_col: str = "timestamp") -> DataFrame
     )
 
 
+def quarantined(checked: DataFrame, path: str) -> DataFrame:
+    """Write the rejected rows of a checked table, with their reasons, to `path`; returns the table."""
+    checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(path)
+    return checked
+
+
 def valid_events(events: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Only the valid rows of `validate_events`, with their event time."""
     return validate_events(events, time_col).filter("is_valid").drop("is_valid", "reject_reason")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.operators import validate, windows
-from cardsentry.session import read_table
+from cardsentry.session import new_work_dir, read_table
 
 # DuckDB: landed transactions with their parsed event time (naive UTC) and
 # only the rows that pass validation.
@@ -159,8 +159,9 @@ def landed_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row with its parsed event time and validation verdict."""
-    return validate.validate_events(read_table(spark, data_dir, "card_txns"))
+    """Every landed row with its event time and verdict; rejected ones are also written to a quarantine table."""
+    checked = validate.validate_events(read_table(spark, data_dir, "card_txns"))
+    return validate.quarantined(checked, new_work_dir(spark, "rejected-events"))
 
 
 def run_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:

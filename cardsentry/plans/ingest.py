@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsentry.operators.validate import quarantined
 from cardsentry.session import new_work_dir, read_table
 from cardsentry.sources import events
 
@@ -63,7 +64,9 @@ PARSE_EVENTS_COLUMNS = [
 
 
 def run_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.parse_events(read_table(spark, data_dir, "txn_messages")).select(*PARSE_EVENTS_COLUMNS)
+    """Every broker record decoded; those without a valid transaction are also written to a quarantine table."""
+    parsed = events.parse_events(read_table(spark, data_dir, "txn_messages"))
+    return quarantined(parsed, new_work_dir(spark, "rejected-records")).select(*PARSE_EVENTS_COLUMNS)
 
 
 def run_encode_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ SELECT request_id, card_id, amount, merchant, coalesce(merchant_category, 'unkno
 FROM score_requests
 """
 
-_LOOKUP_CTE = (
+LOOKUP_CTE_SQL = (
     "WITH online AS ("
     + READ_ONLINE_SQL
     + """),
@@ -53,7 +53,7 @@ scored AS (
 )
 
 LOOKUP_FEATURES_SQL = (
-    _LOOKUP_CTE
+    LOOKUP_CTE_SQL
     + """
 SELECT request_id, card_id, feature_source, txn_count_1h, txn_amount_sum_1h, txn_amount_avg_1h, txn_amount_max_1h,
        txn_count_24h, txn_amount_avg_24h, distinct_merchant_categories_1h, amount_zscore_vs_24h
@@ -62,7 +62,7 @@ FROM looked
 )
 
 COLD_START_RATE_SQL = (
-    _LOOKUP_CTE
+    LOOKUP_CTE_SQL
     + """
 SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_date, count(*) AS requests,
        count(*) FILTER (WHERE feature_source = 'cold_start_default') AS cold_starts,
@@ -72,7 +72,7 @@ FROM valid GROUP BY 1
 )
 
 SCORE_TRANSACTIONS_SQL = (
-    _LOOKUP_CTE
+    LOOKUP_CTE_SQL
     + """
 SELECT request_id, card_id, round_even(s, 4) AS fraud_score,
        CASE WHEN s >= 0.92 THEN 'BLOCK' WHEN s >= 0.75 THEN 'FLAG' ELSE 'ALLOW' END AS decision,
@@ -82,7 +82,7 @@ FROM scored
 )
 
 DECISION_VOLUME_BY_DAY_SQL = (
-    _LOOKUP_CTE
+    LOOKUP_CTE_SQL
     + """
 SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_date,
        CASE WHEN s >= 0.92 THEN 'BLOCK' WHEN s >= 0.75 THEN 'FLAG' ELSE 'ALLOW' END AS decision,
@@ -98,7 +98,9 @@ def fixed_model():
 
 
 def run_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.validate_requests(read_table(spark, data_dir, "score_requests"))
+    """Every score request with its verdict; invalid ones are also written to a quarantine table."""
+    checked = validate.validate_requests(read_table(spark, data_dir, "score_requests"))
+    return validate.quarantined(checked, new_work_dir(spark, "rejected-requests"))
 
 
 def run_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

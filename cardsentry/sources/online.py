@@ -47,7 +47,7 @@ _PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
     + [T.StructField("_updated_at", T.StringType())]
 )
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def ts_literal(value: dt.datetime | str) -> Column:

@@ -194,6 +194,7 @@ def write_feature_batch(
     paths: StreamPaths,
     clock: Callable = wall_clock,
     sinks: list[FeatureSink] | None = None,
+    most_open: int = MOST_OPEN_WRITES,
 ) -> None:
     """Handle one micro-batch of changed windows (the `foreachBatch` body)."""
     rows = batch.withColumn("day", F.to_date("window_start")).withColumn(
@@ -204,7 +205,7 @@ def write_feature_batch(
         if not days:
             return
         when = batch_time(spark, paths, batch_id, rows, clock)
-        compact_window_log(spark, paths, batch_id)
+        compact_window_log(spark, paths, batch_id, most_open)
         log = window_log(paths)
         log.write(rows, f"batch-{batch_id}")
         kept = log.read(spark, lambda n: not n.startswith("closed"))
@@ -259,11 +260,13 @@ def start_feature_stream(
     trigger: dict | None = None,
     clock: Callable = wall_clock,
     sinks: list[FeatureSink] | None = None,
+    most_open: int = MOST_OPEN_WRITES,
 ) -> list[StreamingQuery]:
     """Start the feature and record queries over a stream of broker records.
 
     Feature rows go to `sinks`, by default the online table and the offline store
-    under `paths`.
+    under `paths`.  The window log is compacted whenever `most_open` writes have
+    gathered in it.
 
     `trigger` defaults to a 5-second processing-time trigger; pass
     `{"availableNow": True}` to drain what is there and stop.
@@ -275,7 +278,7 @@ def start_feature_stream(
     windows = stream_window_features(valid, watermark=WATERMARK)
     feature_q = (
         windows.writeStream.outputMode("update")
-        .foreachBatch(lambda df, b: write_feature_batch(spark, df, b, paths, clock, sinks))
+        .foreachBatch(lambda df, b: write_feature_batch(spark, df, b, paths, clock, sinks, most_open))
         .option("checkpointLocation", paths.checkpoint("features"))
         .trigger(**trig)
         .start()
