@@ -22,8 +22,11 @@ from cardsentry.session import read_table
 
 BITS = 18
 
-#: About so many labelled texts, taken by a hash of their ids, fit the linear
-#: model.  The log-count ratios are counted over all labelled texts.
+#: About so many labelled texts, taken by a hash of their ids, are learned from:
+#: their ids and labels are broadcast, so that no text is moved to its label.
+LEARN_ROWS = 200_000
+
+#: About so many of them fit the linear model; the log-count ratios come from all.
 FIT_ROWS = 8000
 
 #: Scores from here on predict a good text.
@@ -199,9 +202,11 @@ def _held_out() -> Column:
 
 
 def learn_from_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """A model from the labelled documents, but for the fourth that is held out by id."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    return train_quality_model(docs.select("doc_id", "text").filter(~_held_out()).join(labels, "doc_id"))
+    """A model from at most about LEARN_ROWS labelled documents, none of the fourth that is held out by id."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~_held_out())
+    share = min(1.0, LEARN_ROWS / max(labels.count(), 1))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return train_quality_model(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
