@@ -1,17 +1,21 @@
 """Licence notices in documents, found exactly and with a few edits.
 
 Exact phrases are looked up in the normalised words.  Notices, and phrases that
-stand outside one, may carry edits: a notice with at most k edits holds one of its k + 1 pieces unchanged, so
-one pass over the text for all pieces finds every candidate place, and bounded
-fuzzy matching of the notice there confirms it and gives its span.
+stand outside one, may carry edits: a notice with at most k edits holds one of
+its k + 1 pieces unchanged, so one pass over the text for all pieces finds every
+candidate place, and bounded fuzzy matching of the notice there confirms it and
+gives its span.  Words that tell licences apart, such as version numbers, must be
+the notice's own.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +52,9 @@ NOTICES = (
 #: be exact: "cc by nd", another licence, is one edit away from "cc by nc".
 CHARS_PER_EDIT = 15
 
+#: Words besides numbers that tell one licence from another.
+TELLING = {"nc", "nd", "sa", "lesser", "affero"}
+
 #: A-Z in lower case, every other ASCII character but a-z and 0-9 a space.
 _PLAIN = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
@@ -81,8 +88,38 @@ class Notice:
         return [(self.text[a:b], b) for a, b in zip(cuts, cuts[1:])]
 
 
-def _digits(text: str) -> str:
-    return "".join(filter(str.isdigit, text))
+def _telling(text: str) -> list[str]:
+    return [word for word in text.split() if word.isdigit() or word in TELLING]
+
+
+def _same_licence(text: str, match: regex.Match, notice: Notice) -> bool:
+    """Whether the telling words from a match on are the notice's, or the first of them up to the match's end."""
+    wanted = _telling(notice.text)
+    begin = text.rfind(" ", 0, match.start() + 1) + 1
+    end = text.find(" ", max(match.end() - 1, 0))
+    end = len(text) if end < 0 else end
+    found = _telling(text[begin:end])
+    following = text[end : end + 16].split()[:1]
+    if len(found) < len(wanted) and following:  # an edit may have left out the last number
+        found += _telling(following[0])
+    return found == wanted or 0 < len(found) < len(wanted) and found == wanted[: len(found)]
+
+
+class Spans:
+    """Stretches that don't overlap, in order."""
+
+    def __init__(self):
+        self.begins: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, begin: int, end: int) -> bool:
+        """Add a stretch unless it overlaps another; whether it was added."""
+        at = bisect_left(self.begins, end)
+        if at and self.ends[at - 1] > begin:
+            return False
+        self.begins.insert(at, begin)
+        self.ends.insert(at, end)
+        return True
 
 
 @lru_cache(maxsize=2)
@@ -99,12 +136,13 @@ def _seeds(notices: tuple[tuple[str, str], ...]) -> ahocorasick.Automaton:
     return automaton
 
 
-def find_notices(text: str, notices=NOTICES, same_digits: bool = False) -> list[tuple[str, int, int, int, float]]:
+def find_notices(text: str, notices=NOTICES, kept: Spans | None = None) -> list[tuple[str, int, int, int, float]]:
     """(label, begin, end, edits, likeness) of each notice in a normalised text.
 
-    Where notices overlap, the one with the fewest edits for its length stays.
-    With `same_digits` edits may not touch digits, so versions stay apart.
+    Where notices overlap, the one with the fewest edits for its length stays;
+    none overlaps those in `kept`, to which they are added.
     """
+    kept = Spans() if kept is None else kept
     found, searched = [], {}
     for end, uses in _seeds(notices).iter(text):
         for notice, offset in uses:
@@ -114,15 +152,14 @@ def find_notices(text: str, notices=NOTICES, same_digits: bool = False) -> list[
             match = notice.pattern.search(
                 text, max(0, begin - notice.edits), begin + len(notice.text) + notice.edits
             )
-            if match and not (same_digits and _digits(match[0]) != _digits(notice.text)):
+            if match and _same_licence(text, match, notice):
                 searched[notice] = match.end()
                 edits = sum(match.fuzzy_counts)
                 found.append((edits / len(notice.text), match.start(), match.end(), notice.label, edits))
-    kept = []
-    for unlike, begin, end, label, edits in sorted(found):
-        if all(end <= b or begin >= e for _, b, e, _, _ in kept):
-            kept.append((label, begin, end, edits, 1 - unlike))
-    return sorted(kept, key=lambda x: x[1])
+    stay = [
+        (label, begin, end, edits, 1 - unlike) for unlike, begin, end, label, edits in sorted(found) if kept.add(begin, end)
+    ]
+    return sorted(stay, key=lambda x: x[1])
 
 
 def scan_text(text: str, phrases=PHRASES, notices=NOTICES) -> dict:
@@ -133,26 +170,29 @@ def scan_text(text: str, phrases=PHRASES, notices=NOTICES) -> dict:
     for phrase, label in phrases:
         at = plain.find(f" {phrase} ")
         while at >= 0:
-            places.append(plain.count(" ", 0, at))
+            places.append(at)
             base.add(label)
             at = plain.find(f" {phrase} ", at + 1)
-    fuzzy = find_notices(plain, notices)
-    spans = [(begin, end) for _, begin, end, *_ in fuzzy]
-    fuzzy += [x for x in find_notices(plain, phrases, same_digits=True) if all(x[2] <= b or x[1] >= e for b, e in spans)]
-    fuzzy.sort(key=lambda x: x[1])
+    kept = Spans()
+    fuzzy = sorted(find_notices(plain, notices, kept) + find_notices(plain, phrases, kept), key=lambda x: x[1])
+    spaces = np.flatnonzero(np.frombuffer(plain.encode("utf-32-le"), np.uint32) == 32) if places or fuzzy else np.zeros(0)
+
+    def words_before(place: int) -> int:
+        return int(np.searchsorted(spaces, place))
+
     return {
         "n_words": len(words),
         "n_base": len(places),
-        "first_word": min(places, default=None),
-        "last_word": max(places, default=None),
+        "first_word": words_before(min(places)) if places else None,
+        "last_word": words_before(max(places)) if places else None,
         "base_labels": ",".join(sorted(base)),
         "labels": ",".join(sorted(base | {label for label, *_ in fuzzy})),
         "score": 1.0 if base else max((likeness for *_, likeness in fuzzy), default=0.0),
         "notices": [
             {
                 "label": label,
-                "begin_word": max(0, plain.count(" ", 0, begin + 1) - 1),
-                "end_word": plain.count(" ", 0, end - 1),
+                "begin_word": max(0, words_before(begin + 1) - 1),
+                "end_word": words_before(end - 1),
                 "edits": edits,
             }
             for label, begin, end, edits, _ in fuzzy
