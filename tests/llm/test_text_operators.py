@@ -78,6 +78,11 @@ def test_license_scan_finds_exact_and_edited_notices(odd_docs, no_docs):
         ("See the Apache Licence, version 2.0", "apache-2"),
         ("See the Apache License, version 1.1", ""),
         ("a cc by new stone", ""),
+        ("Licensed under the Apache License, Version 1.1", ""),
+        ("Licensed under CC BY-ND", ""),
+        ("GNU General Public License version 1", ""),
+        ("Mozilla Public License version 1.1", ""),
+        ("Mozilla Public Licence, version 2.", "mpl-2"),
         ("(c) Rain and River. All rights reserved.", "all-rights-reserved"),
     ],
 )
@@ -86,6 +91,11 @@ def test_edited_phrases_need_no_lead_in(text, labels):
     assert found["labels"] == labels and (found["score"] > 0.9) == bool(labels)
 
 
+def test_many_notices_in_one_text_are_counted():
+    found = license_scan.scan_text("Released under the MIT License. " * 5000)
+    assert (found["n_base"], len(found["notices"]), found["first_word"], found["last_word"]) == (5000, 5000, 1, 24996)
+
+
 def test_edited_notices_equal_a_search_without_seeds():
     chosen = random.Random(4)
     notice = license_scan.Notice(*license_scan.NOTICES[0])
@@ -285,3 +295,19 @@ def test_neighbours_equal_brute_force_without_relaxing(spark):
         want = np.lexsort((np.arange(700), -score))[:5].tolist()
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == want
     assert vantage_trees.nearest_neighbours(table.limit(0), F.col("id") % 50 == 0, 5).count() == 0
+
+
+def test_pieces_fit_as_merging_tells():
+    codec = piece_encoding.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    chosen, pieces = random.Random(5), list(codec.ids)
+    pairs = [(chosen.choice(pieces), chosen.choice(pieces[:n])) for n in (300, 30_000) for _ in range(3000)]
+    pairs += [(p[:i], p[i:]) for p in chosen.sample(pieces, 500) for i in range(1, len(p)) if p[:i] in codec.ids and p[i:] in codec.ids]
+    assert all(codec.compatible(a, b) == (codec.merge(a + b) == [a, b]) for a, b in pairs)
+
+
+def test_texts_encoded_together_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    codec, library = piece_encoding.PieceCodec(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    chosen = random.Random(6)
+    texts = ["".join(chosen.choices("aeinrst▁ \nübc日語0195.,'", k=chosen.randrange(60))) for _ in range(2000)]
+    assert codec.encode_all(texts) == [library.encode(t) for t in texts]
