@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import dart_minhash, decision_lists, piece_encoding, quality_classifier, raking
-from cardsentry.llm.texts import read_documents, written
+from cardsentry.llm.texts import maybe_in, read_documents, written
+from cardsentry.session import read_table
 
 #: Documents that are less likely good than this go.
 LEAST_QUALITY = 0.5
 
 
+def with_whole_row(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a step uses and the row as it is, so that what the step adds replaces none of it."""
+    return docs.select(F.struct(*docs.columns).alias("whole_row"), *used)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, takes for good."""
     model = quality_classifier.learn_from_labels(spark, read_documents(spark, sf_dir), sf_dir)
@@ -26,10 +32,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no learned rule for bad texts covers."""
-    known = decision_lists.document_statistics(spark, sf_dir)
+    labels = read_table(spark, sf_dir, "labels")
+    labelled = maybe_in(read_documents(spark, sf_dir).select("doc_id", "text"), labels, "doc_id", "labelled").filter("labelled")
+    known = written(decision_lists.text_statistics(labelled).drop("text"), "known-statistics")
     rules = decision_lists.learn_from_labels(spark, known, sf_dir)
-    judged = decision_lists.with_shares(decision_lists.text_statistics(docs))
-    return judged.filter(decision_lists.verdict(rules) == 0).select(docs.columns)
+    judged = decision_lists.with_shares(decision_lists.text_statistics(with_whole_row(docs, "text")))
+    return judged.filter(decision_lists.verdict(rules) == 0).select("whole_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares of tokens."""
-    return raking.mix_documents(docs).filter("sampled").select(docs.columns)
+    rows = with_whole_row(docs, "doc_id", "text", "source", "lang")
+    return raking.mix_documents(rows).filter("sampled").select("whole_row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
