@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.sources.versioned import table_exists
+from cardsentry.sources.versioned import read_if_stored
 
 #: Parts of the stored table; a run rewrites those that its transactions fall into.
 PARTS = 256
@@ -66,9 +66,10 @@ def merge_into(spark: SparkSession, arrivals: DataFrame, path: str, parts: int =
     """
     part = F.pmod(F.xxhash64("txn_id"), F.lit(parts)).cast("int")
     new = transaction_states(arrivals).withColumn("part", part)
-    if table_exists(spark, path):
+    stored = read_if_stored(spark, path, new.schema)
+    if stored is not None:
         touched = [r.part for r in arrivals.select(part.alias("part")).distinct().collect()]
-        stored = spark.read.schema(new.schema).parquet(path).filter(F.col("part").isin(touched))
+        stored = stored.filter(F.col("part").isin(touched))
         new = merge_states(stored.unionByName(new)).withColumn("part", part)
     writer = new.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("part").parquet(path)

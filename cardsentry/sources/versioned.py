@@ -24,15 +24,14 @@ from pyspark.sql import types as T
 _VERSIONS = 4
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether something that Spark can read lies at `path`."""
+def read_if_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
+    """The Parquet table at `path`, or nothing if there is no such path."""
     try:
-        spark.read.format("binaryFile").load(path)
-        return True
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
+        return None
 
 
 @dataclass(frozen=True)
@@ -42,10 +41,8 @@ class VersionedTable:
     partition_by: tuple[str, ...] = ()
 
     def _latest(self, spark: SparkSession) -> tuple[int, list[str]]:
-        versions = f"{self.path}/versions"
-        if not table_exists(spark, versions):
-            return 0, []
-        rows = spark.read.schema("version long, name string, place int").parquet(versions).collect()
+        stored = read_if_stored(spark, f"{self.path}/versions", "version long, name string, place int")
+        rows = [] if stored is None else stored.collect()
         last = max((r.version for r in rows), default=0)
         return last, sorted(r.name for r in rows if r.version == last and r.name)
 
@@ -89,11 +86,12 @@ class VersionedTable:
         storage once the new ones count.
         """
         spark = next(iter(new.values())).sparkSession
-        version = self._latest(spark)[0] + 1
+        version, names = self._latest(spark)
+        version += 1
         added = {f"{start}-{version}": rows for start, rows in new.items()}
         for name, rows in added.items():
             self._store(rows, name)
-        self._switch(spark, version, [n for n in self.names(spark) if n not in old] + [*added])
+        self._switch(spark, version, [n for n in names if n not in old] + [*added])
         if old:  # a row without content takes the place of each old write
             emptied = spark.createDataFrame([(n, True) for n in old], "write string, replaced boolean").coalesce(1)
             self._put(emptied, f"{self.path}/data", "write")

@@ -38,7 +38,7 @@ from cardsentry.schema import ENTITY_KEY, FEATURE_ROW_COLUMNS
 from cardsentry.sources import offline, online
 from cardsentry.sources.events import parse_events
 from cardsentry.sources.sinks import FeatureSink, OfflineStore, OnlineTable, write_to_sinks
-from cardsentry.sources.versioned import VersionedTable, table_exists
+from cardsentry.sources.versioned import VersionedTable, read_if_stored
 from cardsentry.streaming.windows import STATE_COLUMNS, WATERMARK, final_state, stream_window_features
 
 TRIGGER_INTERVAL = "5 seconds"
@@ -115,8 +115,9 @@ def broker_clock(batch: DataFrame) -> dt.datetime:
 def batch_time(spark: SparkSession, paths: StreamPaths, batch_id: int, batch: DataFrame, clock) -> dt.datetime:
     """The batch's available_at, fixed the first time the batch runs."""
     folder = f"{paths.batches}/batch_id={batch_id}"
-    if table_exists(spark, folder):
-        return spark.read.parquet(folder).first()["available_at"]
+    stored = read_if_stored(spark, folder, "available_at timestamp")
+    if stored is not None:
+        return stored.first()["available_at"]
     when = clock(batch)
     spark.createDataFrame([(when,)], "available_at timestamp").coalesce(1).write.mode("overwrite").parquet(folder)
     return when
@@ -308,11 +309,12 @@ def read_late_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     They are the valid events that arrived less those the aggregate counts, so
     both queries must have read the topic up to the same record.
     """
-    if not table_exists(spark, paths.arrivals):
-        return spark.createDataFrame([], "card_id string, window_start timestamp, window_end timestamp, dropped_events bigint")
     schema = "card_id string, window_start timestamp, window_end timestamp, arrived bigint, batch_id bigint"
+    arrivals = read_if_stored(spark, paths.arrivals, schema)
+    if arrivals is None:
+        return spark.createDataFrame([], "card_id string, window_start timestamp, window_end timestamp, dropped_events bigint")
     keys = [ENTITY_KEY, "window_start", "window_end"]
-    arrived = spark.read.schema(schema).parquet(paths.arrivals).groupBy(*keys).agg(F.sum("arrived").alias("arrived"))
+    arrived = arrivals.groupBy(*keys).agg(F.sum("arrived").alias("arrived"))
     counted = read_window_state(spark, paths).filter("grain = '1h'").select(*keys, "txn_count")
     dropped = F.col("arrived") - F.coalesce("txn_count", F.lit(0))
     return arrived.join(counted, keys, "left").select(*keys, dropped.alias("dropped_events")).filter("dropped_events > 0")
