@@ -261,7 +261,8 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text", output: st
             pa.array([0, *_running_total(map(len, ids))], pa.int32()), pa.concat_arrays(ids or [pa.array([], pa.int32())])
         )
 
-    return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(F.col(text)))
+    # Spark would encode again for every later use of the ids if it took the function for repeatable.
+    return docs.withColumn(output, F.arrow_udf(encode, "array<int>").asNondeterministic()(F.col(text)))
 
 
 def _running_total(sizes) -> list[int]:
@@ -277,7 +278,7 @@ def decode_documents(docs: DataFrame, model: str, ids: str = "piece_ids", output
 
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pa.array((codec.decode(row.as_py() or []) for row in rows), pa.string())
+        return pa.array((codec.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows), pa.string())
 
     return docs.withColumn(output, F.arrow_udf(decode, "string")(F.col(ids)))
 
