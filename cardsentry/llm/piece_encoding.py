@@ -283,11 +283,30 @@ def decode_documents(docs: DataFrame, model: str, ids: str = "piece_ids", output
     return docs.withColumn(output, F.arrow_udf(decode, "string")(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, model: str) -> DataFrame:
+    """Add piece_ids and decoded as the two functions above do, in one pass with one Python worker a task."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(model)
+        ids, decoded = [], []
+        for block in text_blocks(texts):
+            for found in codec.encode_all(block):
+                found.append(codec.end)
+                ids.append(pa.array(found, pa.int32()))
+                decoded.append(codec.decode(found))
+        offsets = pa.array([0, *_running_total(map(len, ids))], pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(ids or [pa.array([], pa.int32())]))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["piece_ids", "decoded"])
+
+    found = F.arrow_udf(both, "piece_ids array<int>, decoded string")(F.col("text"))
+    kept = [c for c in docs.columns if c not in ("piece_ids", "decoded")]
+    return docs.select(*kept, found.alias("_found")).select(*kept, "_found.*")
+
+
 def run_piece_round_trip(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Encode and decode every document; the count of its ids and digests of ids and decoded text."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_documents(read_documents(spark, data_dir).select("doc_id", "text"), model)
-    return decode_documents(encoded.drop("text"), model).select(
+    return round_trip(read_documents(spark, data_dir).select("doc_id", "text"), model).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("piece_ids", " "), 256).alias("ids_sha256"),
