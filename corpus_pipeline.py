@@ -54,9 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, the ids of each text with an end id, how many they are, and the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = piece_encoding.encode_documents(docs.select("doc_id", "text"), model).drop("text")
-    decoded = piece_encoding.decode_documents(encoded, model)
-    return decoded.withColumn("n_tokens", F.size("piece_ids").cast("long"))
+    encoded = piece_encoding.round_trip(docs.select("doc_id", "text"), model).drop("text")
+    return encoded.withColumn("n_tokens", F.size("piece_ids").cast("long"))
 
 
 STAGES = [
