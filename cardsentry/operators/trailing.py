@@ -54,12 +54,12 @@ def _piece(n: Column, total: Column, m2: Column) -> Column:
     return F.struct(n.alias("n"), mean.alias("mean"), F.coalesce(m2, F.lit(0.0)).alias("m2"))
 
 
-def trailing_features(events: DataFrame, time_col: str = "event_time") -> DataFrame:
+def trailing_features(events: DataFrame, time_col: str = "event_time", keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight features per transaction over its trailing hour and day.
 
     `events` are valid transactions.  Both sets include the row itself, its
     repeats and rows at the same instant.  The z-score is of the row's own
-    amount against the trailing day.
+    amount against the trailing day.  Columns named in `keep` follow unchanged.
     """
     base = events.select(
         "txn_id",
@@ -68,6 +68,7 @@ def trailing_features(events: DataFrame, time_col: str = "event_time") -> DataFr
         "amount",
         "merchant_category",
         F.unix_micros(time_col).alias("_us"),
+        *keep,
     ).withColumn("_h", F.floor(F.col("_us") / HOUR_US).cast("long"))
 
     # One scan: each transaction becomes its own row plus the two copies.
@@ -82,6 +83,7 @@ def trailing_features(events: DataFrame, time_col: str = "event_time") -> DataFr
             when.alias("event_time"),
             F.col("amount").alias("amount"),
             category.alias("merchant_category"),
+            *[F.when(F.lit(kind == CURRENT), F.col(c)).alias(c) for c in keep],
         )
 
     h, us, cat = F.col("_h"), F.col("_us"), F.col("merchant_category")
@@ -183,7 +185,8 @@ def trailing_features(events: DataFrame, time_col: str = "event_time") -> DataFr
         (s24 / n24).alias("txn_amount_avg_24h"),
         F.size(F.array_union("p_cats", "h_cats")).cast("long").alias("distinct_merchant_categories_1h"),
         sample_stddev(n24, m2, lo, hi).alias("txn_amount_stddev_24h"),
+        *keep,
     )
     return result.withColumn(
         "amount_zscore_vs_24h", amount_zscore("amount", "txn_amount_avg_24h", "txn_amount_stddev_24h")
-    ).select(*TRAILING_COLUMNS)
+    ).select(*TRAILING_COLUMNS, *keep)
