@@ -40,6 +40,9 @@ PACK_BYTES = 24 << 20
 #: Words are spelt out at once up to about so many bytes.
 SPELL_BYTES = 1 << 18
 
+#: So many bytes of them are predicted together.
+BYTES_AT_ONCE = 1 << 16
+
 #: So many tokens of a block are looked at together.
 TOKENS_AT_ONCE = 1 << 18
 
@@ -68,13 +71,36 @@ class ByteContexts:
 
     def seen(self, grams: np.ndarray) -> np.ndarray:
         """By context, and for 0 to 8 bits: how often the last byte's first bits followed the bytes before."""
-        out = np.empty((ORDERS, 9, len(grams)))
-        for i, (keys, total) in enumerate(self.levels):
-            value = grams & _low_bytes(i + 2)
-            for bits in range(9):
-                rest = np.uint64(8 - bits)
-                low = value >> rest << rest
-                out[i, bits] = total[np.searchsorted(keys, low + (np.uint64(1) << rest))] - total[np.searchsorted(keys, low)]
+        return np.stack([self.seen_after(i + 1, grams & _low_bytes(i + 2)) for i in range(ORDERS)])
+
+    def seen_after(self, order: int, values: np.ndarray) -> np.ndarray:
+        """The same for one context, from runs of its bytes and the one that follows."""
+        keys, total = self.levels[order - 1]
+        out = np.empty((9, len(values)))
+        for bits in range(9):
+            rest = np.uint64(8 - bits)
+            low = values >> rest << rest
+            out[bits] = total[np.searchsorted(keys, low + (np.uint64(1) << rest))] - total[np.searchsorted(keys, low)]
+        return out
+
+
+class KnownRuns:
+    """The counts of `ByteContexts` for given runs, worked out once for each distinct context and byte."""
+
+    def __init__(self, grams: np.ndarray, contexts: ByteContexts):
+        self.grams, self.levels = grams, []
+        for order, (keys, _) in enumerate(contexts.levels, 1):
+            place = np.searchsorted(keys, grams & _low_bytes(order + 1)).astype(np.int32)
+            self.levels.append((place, contexts.seen_after(order, keys).T.astype(np.float32, order="C")))
+
+    def rows(self, grams: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.grams, grams)
+
+    def seen(self, rows: np.ndarray) -> np.ndarray:
+        """As `ByteContexts.seen`, for the runs at these places."""
+        out = np.empty((ORDERS, 9, len(rows)), np.float32)
+        for i, (place, counts) in enumerate(self.levels):
+            out[i] = counts[place[rows]].T
         return out
 
 
@@ -200,42 +226,46 @@ class SpellingModel:
     of five bytes say all; `start_scores` has their log10 probabilities.
     """
 
-    grams: np.ndarray
-    contexts: ByteContexts
+    runs: KnownRuns
     start_scores: np.ndarray
     later: BitModel = field(default_factory=BitModel)
 
     @classmethod
     def of(cls, grams: np.ndarray, times: np.ndarray) -> SpellingModel:
-        contexts, starts = ByteContexts(grams, times), BitModel()
+        runs, starts = KnownRuns(grams, ByteContexts(grams, times)), BitModel()
         scores, since = np.zeros(len(grams)), _since_word_end(grams)
         rows = np.random.default_rng(1).permutation(np.flatnonzero(since < ORDERS))
         parts = [rows[i : i + (1 << 13)] for i in range(0, len(rows), 1 << 13)]
         for part in parts:
             known = part[times[part] > 0]
-            starts.learn(_with_word(contexts.seen(grams[known]), since[known]), grams[known], times[known])
+            starts.learn(_with_word(runs.seen(known), since[known]), grams[known], times[known])
         for part in parts:
-            scores[part] = starts.log10_probabilities(_with_word(contexts.seen(grams[part]), since[part]), grams[part])
-        return cls(grams, contexts, scores)
+            scores[part] = starts.log10_probabilities(_with_word(runs.seen(part), since[part]), grams[part])
+        return cls(runs, scores)
 
-    def later_bytes(self, spelling: Spelling, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(word, byte, counts by context) of all bytes from the words' fifth on."""
+    def later_bytes(self, spelling: Spelling, times: np.ndarray, wanted: np.ndarray):
+        """(word, byte, counts by context) of the bytes from the wanted words' fifth on, some at a time."""
+        in_words = spelling.seen_in_words(times)
         word, place = spelling.inner(4)
-        grams, at = np.unique(spelling.gram[place] & _LAST_5, return_inverse=True)
-        seen = np.concatenate([self.contexts.seen(grams)[:, :, at], spelling.seen_in_words(times)[None, :, place]])
-        return word, spelling.data[place], seen
-
-    def score_rest(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each word's bytes from the fourth on, with its end."""
+        word, place = word[wanted[word]], place[wanted[word]]
+        for begin in range(0, len(word), BYTES_AT_ONCE):
+            at = place[begin : begin + BYTES_AT_ONCE]
+            seen = np.empty((CONTEXTS, 9, len(at)), np.float32)
+            seen[:-1], seen[-1] = self.runs.seen(self.runs.rows(spelling.gram[at] & _LAST_5)), in_words[:, at]
+            yield word[begin : begin + BYTES_AT_ONCE], spelling.data[at], seen
+
+    def score_rest(self, words: list[bytes], times: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each wanted word's bytes from the fourth on, with its end."""
         spelling = Spelling(words)
-        word, byte, seen = self.later_bytes(spelling, times)
-        out = np.bincount(word, self.later.log10_probabilities(seen, byte), len(words))
-        fourth = np.flatnonzero(spelling.sizes > 3)
+        out = np.zeros(len(words))
+        for word, byte, seen in self.later_bytes(spelling, times, wanted):
+            out += np.bincount(word, self.later.log10_probabilities(seen, byte), len(words))
+        fourth = np.flatnonzero(wanted & (spelling.sizes > 3))
         out[fourth] += self.score_starts(spelling.gram[spelling.begins[fourth] + 3] & _LAST_5)
         return out
 
     def score_starts(self, grams: np.ndarray) -> np.ndarray:
-        return self.start_scores[np.searchsorted(self.grams, grams)]
+        return self.start_scores[self.runs.rows(grams)]
 
 
 def _since_word_end(grams: np.ndarray) -> np.ndarray:
@@ -383,7 +413,11 @@ def count_byte_runs(blocks: DataFrame) -> DataFrame:
 
 
 def group_words(entries: DataFrame) -> DataFrame:
-    """Rows of distinct words and their times; all words with the same first four bytes are in one row."""
+    """Rows of distinct words in order and their times, with all that a row's own words need to be counted.
+
+    Words with the same first four bytes are in one row, or in several where they
+    are many: see `bounded_groups`.
+    """
     totals = entries.select(F.substring("word", 1, 4).alias("start"), "word", "times").repartition("start")
     totals = totals.groupBy("start", "word").agg(F.sum("times").alias("times")).sortWithinPartitions("start")
 
@@ -392,20 +426,59 @@ def group_words(entries: DataFrame) -> DataFrame:
         for batch in batches:
             for start, word, n in zip(*(batch[c].to_pylist() for c in ("start", "word", "times"))):
                 if held >= SPELL_BYTES and start != last:
-                    yield grouped(words, times)
+                    yield from grouped(words, times)
                     words, times, held = [], [], 0
                 words.append(word)
                 times.append(n)
                 held, last = held + len(word) + 1, start
         if words:
-            yield grouped(words, times)
+            yield from grouped(words, times)
 
     def grouped(words, times):
-        order = sorted(range(len(words)), key=[w + b" " for w in words].__getitem__)
-        columns = [pa.array([[words[i] for i in order]], pa.list_(pa.binary())), pa.array([[times[i] for i in order]], pa.list_(pa.int64()))]
-        return pa.RecordBatch.from_arrays(columns, ["words", "times"])
+        for some, counts, begin, end in bounded_groups(words, times):
+            columns = [pa.array([some], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.int64()))]
+            columns += [pa.array([begin], pa.int32()), pa.array([end], pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["words", "times", "own_from", "own_to"])
+
+    return totals.mapInArrow(group, "words array<binary>, times array<long>, own_from int, own_to int")
 
-    return totals.mapInArrow(group, "words array<binary>, times array<long>")
+
+def bounded_groups(words: list[bytes], times: list[int], most: int = SPELL_BYTES):
+    """(words, times, begin, end): the words in order, cut into parts of about `most` bytes.
+
+    A part's own words are those from `begin` to `end`.  The words around them
+    stand for all others: of those that share equally many bits with the part's
+    edge there is one, with the times of all, so that every beginning of an own
+    word is counted in full.
+    """
+    order = sorted(range(len(words)), key=[w + b" " for w in words].__getitem__)
+    words, times = [words[i] for i in order], np.array(times, np.int64)[order]
+    ends = np.cumsum([len(w) + 1 for w in words])
+    cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(words)]
+    if len(cuts) == 2 or ends[-1] < 2 * most:
+        yield words, times, 0, len(words)
+        return
+    shared = np.array([0, *map(_shared_bits, words, words[1:])])
+    for begin, end in zip(cuts, cuts[1:]):
+        before, times_before = _stand_ins(shared[begin:0:-1], times[:begin][::-1])
+        after, times_after = _stand_ins(shared[end:], times[end:])
+        some = [words[begin - 1 - i] for i in before[::-1]] + words[begin:end] + [words[end + i] for i in after]
+        yield some, np.concatenate([times_before[::-1], times[begin:end], times_after]), len(before), len(before) + end - begin
+
+
+def _shared_bits(one: bytes, other: bytes) -> int:
+    """How many bits two words begin with alike, a space after each."""
+    size = max(len(one), len(other)) + 1
+    differ = int.from_bytes(one.ljust(size)) ^ int.from_bytes(other.ljust(size))
+    return 8 * size - differ.bit_length()
+
+
+def _stand_ins(shared: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the bits that neighbours share, going away from an edge: one place for each number shared with the edge."""
+    if not len(shared):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first = np.flatnonzero(np.diff(np.minimum.accumulate(shared), prepend=-1))
+    return first, np.add.reduceat(times, first)
 
 
 def _blocks(batches):
@@ -415,9 +488,11 @@ def _blocks(batches):
 
 
 def _rows(batches):
-    for batch in batches:
-        for words, times in zip(batch["words"], batch["times"]):
-            yield words.as_py(), times.values.to_numpy()
+    """(words, times, whether it is the row's own) of every row of `group_words`."""
+    for row in _blocks(batches):
+        own = np.zeros(len(row["words"]), bool)
+        own[row["own_from"] : row["own_to"]] = True
+        yield row["words"], np.array(row["times"], np.int64), own
 
 
 def train_spelling(runs: DataFrame, groups: DataFrame) -> SpellingModel:
@@ -428,11 +503,10 @@ def train_spelling(runs: DataFrame, groups: DataFrame) -> SpellingModel:
 
     def fit(batches):
         learned, total = BitModel(), 0.0
-        for words, times in _rows(batches):
-            word, byte, seen = shared.value.later_bytes(Spelling(words), times)
-            known = times[word] > 0
-            learned.learn(seen[:, :, known], byte[known], times[word[known]])
-            total += float(times[word].sum())
+        for words, times, own in _rows(batches):
+            for word, byte, seen in shared.value.later_bytes(Spelling(words), times, own & (times > 0)):
+                learned.learn(seen, byte, times[word])
+                total += float(times[word].sum())
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((total, learned.weights, learned.outcomes))], pa.binary())], ["state"])
 
     states = [pickle.loads(bytes(row.state)) for row in groups.mapInArrow(fit, "state binary").collect()]
@@ -499,9 +573,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches):
-        for words, times in _rows(batches):
-            found = shared.value.score_rest(words, times)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(times), pa.array(found)], ["word", "times", "score"])
+        for words, times, own in _rows(batches):
+            found = pa.table({"word": pa.array(words, pa.binary()), "times": times, "score": shared.value.score_rest(words, times, own)})
+            yield from found.filter(pa.array(own)).to_batches()
 
     scored = written(groups.mapInArrow(score, "word binary, times long, score double"), "word-scores")
     tokens, distinct = scored.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()

@@ -256,6 +256,35 @@ def test_word_contexts_count_all_words_that_begin_alike():
             assert seen[n, place] == sum(t for b, t in zip(bits, times) if b.startswith(start))
 
 
+def test_word_contexts_are_whole_where_many_words_begin_alike():
+    chosen = random.Random(7)
+    words = list({b"same" + "".join(chosen.choice("ab\1") for _ in range(chosen.randrange(9))).encode() for _ in range(900)})
+    times = [chosen.choice([0, 1, 5]) for _ in words]
+    (ordered, counts, *_), = context_mixing.bounded_groups(words, times)
+    assert sorted(zip(ordered, counts)) == sorted(zip(words, times))
+    whole = context_mixing.Spelling(ordered)
+    seen, found = whole.seen_in_words(counts), []
+    for some, n, begin, end in context_mixing.bounded_groups(words, times, most=300):
+        assert sum(map(len, some)) < 900
+        part = context_mixing.Spelling(some)
+        seen_in_part = part.seen_in_words(n)
+        for i in range(begin, end):
+            at, there = part.begins[i], whole.begins[len(found)]
+            assert some[i] == ordered[len(found)]
+            later = np.arange(4, part.sizes[i])
+            assert (seen_in_part[:, at + later] == seen[:, there + later]).all()
+            found.append(some[i])
+    assert found == ordered
+
+
+def test_known_runs_have_the_counts_of_their_contexts():
+    values = np.random.default_rng(4)
+    grams = np.unique(values.integers(0, 2**40, 3000).astype(np.uint64) & np.uint64(0x0303030F0F))
+    contexts = context_mixing.ByteContexts(grams, values.integers(0, 9, len(grams)))
+    runs = context_mixing.KnownRuns(grams, contexts)
+    assert (runs.seen(runs.rows(grams[::3])) == contexts.seen(grams[::3])).all()
+
+
 def test_text_scores_depend_on_the_order_of_words(spark):
     rows = [(i, "the rain falls on a river of stone " * 3, True) for i in range(50)]  # made up for the test
     rows += [(100, "the rain falls on a river of stone", False), (101, "stone a falls river the of on rain", False), (102, "", False)]
