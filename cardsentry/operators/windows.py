@@ -161,6 +161,27 @@ def sample_stddev(n: Column, m2: Column, lo: Column, hi: Column) -> Column:
     )
 
 
+def merge_category_partials(partials: DataFrame) -> DataFrame:
+    """Hourly partials from those of single merchant categories, of which there may be several each.
+
+    Deviations are taken from the hour's mean, which a first pass over the sorted
+    partials adds, so no list of them is held and both passes share a shuffle.
+    """
+    hour = Window.partitionBy(ENTITY_KEY, "window_start")
+    n, mean = F.col("txn_count_1h"), F.col("txn_amount_avg_1h")
+    with_mean = partials.withColumn("_mean", F.sum("txn_amount_sum_1h").over(hour) / F.sum(n).over(hour))
+    return with_mean.groupBy(ENTITY_KEY, "window_start").agg(
+        F.max("window_end").alias("window_end"),
+        F.sum(n).alias("txn_count_1h"),
+        F.sum("txn_amount_sum_1h").alias("txn_amount_sum_1h"),
+        F.max("_mean").alias("txn_amount_avg_1h"),
+        F.max("txn_amount_max_1h").alias("txn_amount_max_1h"),
+        F.count_distinct("merchant_category").alias("distinct_merchant_categories_1h"),
+        F.sum(F.col("_m2") + n * (mean - F.col("_mean")) * (mean - F.col("_mean"))).alias("_m2"),
+        F.min("_min").alias("_min"),
+    )
+
+
 def join_windows(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Attach to each card-hour the row of the card's day that contains it.
 
@@ -238,8 +259,12 @@ def card_features(events: DataFrame, daily_scope: str = "full_day", time_col: st
     `events` are valid transactions with an `event_time`.  `event_date` is the
     UTC date of `window_end`, so the 23:00 hour is filed under the next day.
     """
-    partials = window_features(events, HOURLY_PARTIALS, time_col=time_col)
-    rows = hours_with_day_stats(partials, daily_scope)
+    return feature_rows(window_features(events, HOURLY_PARTIALS, time_col=time_col), daily_scope)
+
+
+def feature_rows(hourly_partials: DataFrame, daily_scope: str = "full_day") -> DataFrame:
+    """The feature rows from hourly partials, which must hold every hour of a card's day."""
+    rows = hours_with_day_stats(hourly_partials, daily_scope)
     return rows.withColumn(
         "amount_zscore_vs_24h",
         amount_zscore("txn_amount_max_1h", "txn_amount_avg_24h", "txn_amount_stddev_24h"),
