@@ -35,7 +35,7 @@ ORDERS = 4
 CONTEXTS = ORDERS + 1
 
 #: Texts are packed with a dictionary of their words in blocks of about so many bytes.
-PACK_BYTES = 24 << 20
+PACK_BYTES = 8 << 20
 
 #: Words are spelt out at once up to about so many bytes.
 SPELL_BYTES = 1 << 18
