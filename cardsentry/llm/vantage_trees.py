@@ -19,9 +19,13 @@ from cardsentry.session import materialize, read_table
 
 #: Vectors in a tree, queries searched together and vectors in a leaf.
 SHARD_ROWS = 4096
-QUERY_BLOCK = 512
+QUERY_BLOCK = 2048
 LEAF = 64
 
+#: Beyond so many trees they get larger first, up to LARGER times: each tree gets a copy of all queries.
+MANY_SHARDS = 64
+LARGER = 4
+
 #: Distances are compared to so many digits, so that equal directions tie.
 _DIGITS = 12
 
@@ -42,6 +46,12 @@ class VantageTree:
         self.units = _unit(self.vectors)
         self.root = self._split(np.arange(len(self.vectors)))
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "units"}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, units=_unit(state["vectors"]))
+
     def _split(self, members: np.ndarray):
         if len(members) <= LEAF:
             return members
@@ -59,7 +69,9 @@ class VantageTree:
 
         def visit(node, active: np.ndarray) -> None:
             if isinstance(node, np.ndarray):
-                away = np.c_[far[active], _distance(units[active], self.units[node])]
+                away = _distance(units[active], self.units[node])
+                gains = away.min(axis=1) <= far[active, -1]
+                active, away = active[gains], np.c_[far[active[gains]], away[gains]]
                 places = np.c_[place[active], np.broadcast_to(node, (len(active), len(node)))]
                 order = np.lexsort((places, away), axis=-1)[:, :k]
                 far[active] = np.take_along_axis(away, order, 1)
@@ -123,11 +135,12 @@ def nearest_neighbours(
     `is_query` is a condition on the column `id`.  Nearness is the cosine in
     double precision; ties go to the smaller id; a row is no neighbour of its
     own.  Every usable row (`usable_vectors`) is indexed.  Trees and blocks of
-    queries have bounded sizes, and each pair of them is one piece of work.
+    queries have bounded sizes; a task takes the blocks of its tree one by one.
     """
     rows = usable_vectors(vectors, key, vector)
     total = rows.count()
-    shards, blocks = -(-total // SHARD_ROWS) or 1, -(-rows.filter(is_query).count() // QUERY_BLOCK) or 1
+    shard_rows = min(max(SHARD_ROWS, total // MANY_SHARDS), LARGER * SHARD_ROWS)
+    shards, blocks = -(-total // shard_rows) or 1, -(-rows.filter(is_query).count() // QUERY_BLOCK) or 1
 
     def build(batch: pa.Table) -> pa.Table:
         shard, ids, own = _table(batch, "shard", "id")
@@ -139,9 +152,12 @@ def nearest_neighbours(
         return pa.table({"block": pa.array(block[:1], pa.int32()), "queries": pa.array([pickle.dumps((ids, own))], pa.binary())})
 
     def search(batches):
+        loaded, tree = None, None
         for batch in batches:
-            for tree, queries in zip(batch["tree"], batch["queries"]):
-                yield _search(pickle.loads(tree.as_py()), *pickle.loads(queries.as_py()), k, relax)
+            for shard, packed, queries in zip(batch["shard"].to_pylist(), batch["tree"], batch["queries"]):
+                if shard != loaded:
+                    loaded, tree = shard, pickle.loads(packed.as_py())
+                yield _search(tree, *pickle.loads(queries.as_py()), k, relax)
 
     def part(n: int):
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
@@ -152,8 +168,10 @@ def nearest_neighbours(
     queries = (
         rows.filter(is_query).withColumn("block", part(blocks)).groupBy("block").applyInArrow(pack, "block int, queries binary")
     )
-    work = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(trees, "shard")
-    found = work.select("tree", "queries").mapInArrow(search, "query_id long, vec_id long, score double")
+    copies = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # The copies are many times the queries that a broadcast would be judged by, so both sides are dealt by tree.
+    work = copies.repartition(2 * shards, "shard").hint("merge").join(trees.repartition(2 * shards, "shard"), "shard")
+    found = work.select("shard", "tree", "queries").mapInArrow(search, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(nearest_first))

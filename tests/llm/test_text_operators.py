@@ -326,6 +326,16 @@ def test_neighbours_equal_brute_force_without_relaxing(spark):
     assert vantage_trees.nearest_neighbours(table.limit(0), F.col("id") % 50 == 0, 5).count() == 0
 
 
+def test_copies_of_queries_for_each_tree_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "SHARD_ROWS", 16)
+    values = np.random.default_rng(4).normal(size=(600, 4)).tolist()
+    table = spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<float>")
+    found = vantage_trees.nearest_neighbours(table, F.col("id") % 50 == 0, 5, relax=1.0)
+    assert len(found.collect()) == 60
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "Join" in plan and "BroadcastExchange" not in plan
+
+
 def test_pieces_fit_as_merging_tells():
     codec = piece_encoding.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     chosen, pieces = random.Random(5), list(codec.ids)
