@@ -15,7 +15,7 @@ from cardsentry.operators.scoring import predict_proba, with_decision
 from cardsentry.plans.deliveries import TRANSACTION_MERGE_SQL, merge_transactions
 from cardsentry.plans.features import landed_valid
 from cardsentry.plans.scoring import fixed_model
-from cardsentry.plans.training import BoostedParams, fit_boosted, score_rows
+from cardsentry.plans.training import BoostedParams, fit_boosted, fit_partitions, score_rows
 from cardsentry.schema import COLD_START_DEFAULTS, ENTITY_KEY, FEATURE_COLUMNS, LABEL_COLUMN
 from cardsentry.session import new_work_dir, read_table
 
@@ -151,7 +151,7 @@ def walk_forward(
     """Train on all earlier weeks, score the next one, and report quality by week.
 
     `events` are valid transactions; those without a label count in the features
-    only.  Training rows are dealt to `partitions` by their content, so a model
+    only.  Training rows are dealt to `partitions` or more by their content, so a model
     depends on nothing but the rows of its weeks.  Features and scores are written
     under `out_dir`.
     """
@@ -164,7 +164,7 @@ def walk_forward(
     def score_week(week) -> None:
         train = datasets.with_class_weights(rows.filter(F.col("week_start") < F.lit(week)), LABEL_COLUMN, "ratio")
         order = ["txn_id", "event_time", "amount", *FEATURE_COLUMNS, LABEL_COLUMN]
-        train = train.repartition(partitions, "txn_id").sortWithinPartitions(*order)
+        train = train.repartition(fit_partitions(train, partitions), "txn_id").sortWithinPartitions(*order)
         scored = score_rows(rows.filter(F.col("week_start") == F.lit(week)), fit_boosted(train, params=params))
         scored = scored.select("week_start", "txn_id", F.col(LABEL_COLUMN).alias("label"), "score")
         # A folder for each week: jobs that append to one folder at once remove each other's files.
