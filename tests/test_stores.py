@@ -100,6 +100,14 @@ def test_encode_parse_round_trip(spark, odd):
     assert back.filter(F.isnan("amount")).count() == 0
 
 
+def test_a_record_is_parsed_once_for_all_its_fields(spark):
+    from cardsentry.sources import events
+
+    raw = spark.range(3).select(F.col("id").cast("string").cast("binary").alias("value"), F.current_timestamp().alias("timestamp"))
+    valid = events.parse_events(raw).filter("is_valid")
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_parse_events_matches_field_rules(spark):
     # Made-up broker records covering each decoding rule.
     from cardsentry.sources import events
