@@ -86,10 +86,17 @@ def add_arrivals(spark: SparkSession, txns: DataFrame, date: dt.date, path: str)
 
 
 def add_all_arrivals(spark: SparkSession, txns: DataFrame, path: str) -> DataFrame:
-    """One run for each UTC date on which transactions arrived; returns the store with every version."""
-    arrived = txns.select(F.to_date("kafka_timestamp").alias("date")).distinct().dropna()
-    for date in sorted(r.date for r in arrived.collect()):
-        add_arrivals(spark, txns, date, path)
+    """One run for each UTC date on which transactions arrived; returns the store with every version.
+
+    Transactions are stored by arrival date first, so that a run reads those of its date only.
+    """
+    dated = txns.withColumn("_arrived", F.to_date("kafka_timestamp")).filter("_arrived IS NOT NULL")
+    file = F.pmod(F.xxhash64("txn_id"), F.lit(offline.FILES_PER_DATE))
+    arrivals = new_work_dir(spark, "arrivals")
+    dated.repartition("_arrived", file).write.partitionBy("_arrived").parquet(arrivals)
+    stored = spark.read.schema(dated.schema).parquet(arrivals)
+    for date in sorted(r.date for r in stored.select(F.col("_arrived").alias("date")).distinct().collect()):
+        add_arrivals(spark, spark.read.schema(txns.schema).parquet(f"{arrivals}/_arrived={date}"), date, path)
     return offline.read_offline_store(spark, f"{path}/offline")
 
 
