@@ -91,7 +91,7 @@ def add_all_arrivals(spark: SparkSession, txns: DataFrame, path: str) -> DataFra
     Transactions are stored by arrival date first, so that a run reads those of its date only.
     """
     dated = txns.withColumn("_arrived", F.to_date("kafka_timestamp")).filter("_arrived IS NOT NULL")
-    file = F.pmod(F.xxhash64("txn_id"), F.lit(offline.FILES_PER_DATE))
+    file = F.pmod(F.xxhash64(ENTITY_KEY), F.lit(offline.FILES_PER_DATE))
     arrivals = new_work_dir(spark, "arrivals")
     dated.repartition("_arrived", file).write.partitionBy("_arrived").parquet(arrivals)
     stored = spark.read.schema(dated.schema).parquet(arrivals)

@@ -43,7 +43,7 @@ def test_a_run_reads_the_arrivals_of_its_date_only(spark, tmp_path, monkeypatch)
     read = {}
     monkeypatch.setattr(increments, "add_arrivals", lambda spark, txns, date, path: read.update({date: (txns.inputFiles(), txns.count())}))
     times = ["2025-03-01 23:59:59", "2025-03-02 00:00:00", "2025-03-02 12:00:00", None]
-    txns = spark.createDataFrame([(f"t{i}", t) for i, t in enumerate(times)], "txn_id string, t string")
-    increments.add_all_arrivals(spark, txns.select("txn_id", F.col("t").cast("timestamp").alias("kafka_timestamp")), str(tmp_path))
+    txns = spark.createDataFrame([(f"c{i}", t) for i, t in enumerate(times)], "card_id string, t string")
+    increments.add_all_arrivals(spark, txns.select("card_id", F.col("t").cast("timestamp").alias("kafka_timestamp")), str(tmp_path))
     assert {date.day: rows for date, (_, rows) in read.items()} == {1: 1, 2: 2}
     assert all(f"={date}/" in file for date, (files, _) in read.items() for file in files)
