@@ -255,6 +255,15 @@ def write_record_batch(spark: SparkSession, batch: DataFrame, batch_id: int, pat
         parsed.unpersist()
 
 
+def dealt_records(messages: DataFrame) -> DataFrame:
+    """The records dealt out to all tasks by card and hour of arrival.
+
+    One task reads a whole file or topic partition.  Parsing takes much longer than
+    reading, so it must not be left to that task.
+    """
+    return messages.repartition("key", F.date_trunc("hour", "timestamp"))
+
+
 def start_feature_stream(
     messages: DataFrame,
     paths: StreamPaths,
@@ -274,7 +283,7 @@ def start_feature_stream(
     """
     spark = messages.sparkSession
     trig = trigger or {"processingTime": TRIGGER_INTERVAL}
-    parsed = parse_events(messages)
+    parsed = parse_events(dealt_records(messages))
     valid = parsed.filter("is_valid")
     windows = stream_window_features(valid, watermark=WATERMARK)
     feature_q = (

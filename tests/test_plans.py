@@ -2,7 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cardsentry.plans import evaluation, features, history, ingest, profiling, scoring, stores
+from cardsentry.streaming.features import dealt_records
 
 LAZY = [
     features.run_validate_events, features.run_hourly_features, features.run_daily_features,
@@ -56,3 +59,15 @@ def test_scans_read_only_needed_columns(spark, sf0001, capsys):
     plan = _plan(features.run_hourly_features(spark, sf0001), capsys)
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("kafka_timestamp" not in s and "is_fraud_label" not in s for s in schemas)
+
+
+def test_records_of_one_file_are_dealt_to_several_tasks(spark, sf0001):
+    one_task = spark.read.parquet(f"{sf0001}/txn_messages.parquet").coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        tasks = dealt_records(one_task).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(tasks) > 4 and sum(t["count"] for t in tasks) == one_task.count()
