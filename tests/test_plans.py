@@ -4,7 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from cardsentry.plans import evaluation, features, history, ingest, profiling, scoring, stores
+from cardsentry.plans import evaluation, features, history, ingest, monitoring, profiling, scoring, stores
 from cardsentry.streaming.features import dealt_records
 
 LAZY = [
@@ -61,6 +61,17 @@ def test_scans_read_only_needed_columns(spark, sf0001, capsys):
     assert schemas and all("kafka_timestamp" not in s and "is_fraud_label" not in s for s in schemas)
 
 
+def test_a_filter_on_the_verdict_works_out_no_times_again(spark, sf0001, capsys):
+    plan = _plan(ingest.run_parse_events(spark, sf0001).filter("is_valid").select("card_id", "event_time"), capsys)
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
+    assert conditions and all("gettimestamp" not in c and "variant_get" not in c for c in conditions)
+
+
+def test_live_records_are_parsed_before_the_days_are_counted(spark, sf0001, capsys):
+    plan = _plan(monitoring.run_stream_freshness_live(spark, sf0001), capsys)
+    assert "from_json" not in plan and "live_messages" not in plan
+
+
 def test_records_of_one_file_are_dealt_to_several_tasks(spark, sf0001):
     one_task = spark.read.parquet(f"{sf0001}/txn_messages.parquet").coalesce(1)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
