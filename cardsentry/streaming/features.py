@@ -256,12 +256,13 @@ def write_record_batch(spark: SparkSession, batch: DataFrame, batch_id: int, pat
 
 
 def dealt_records(messages: DataFrame) -> DataFrame:
-    """The records dealt out to all tasks by card and hour of arrival.
+    """The records dealt out to all tasks by card and day of arrival.
 
     One task reads a whole file or topic partition.  Parsing takes much longer than
-    reading, so it must not be left to that task.
+    reading, so it must not be left to that task.  A card's day stays together, so
+    that its amounts are added up in the order in which they were read.
     """
-    return messages.repartition("key", F.date_trunc("hour", "timestamp"))
+    return messages.repartition("key", F.to_date("timestamp"))
 
 
 def start_feature_stream(
