@@ -265,6 +265,18 @@ def dealt_records(messages: DataFrame) -> DataFrame:
     return messages.repartition("key", F.to_date("timestamp"))
 
 
+def shared_events(valid: DataFrame) -> DataFrame:
+    """What the hourly and the daily aggregate need of valid transactions, dealt out by card and day.
+
+    Both read the output of this one exchange, so that records are not parsed for
+    each of them.  The columns travel as one, as each aggregate would otherwise ask
+    for an exchange with its own columns only.
+    """
+    row = F.struct(ENTITY_KEY, "amount", "merchant_category", "event_time", "kafka_timestamp")
+    packed = valid.select(ENTITY_KEY, F.to_date("event_time").alias("day"), F.array(row).alias("rows"))
+    return packed.repartition(ENTITY_KEY, "day").select(F.inline("rows"))
+
+
 def start_feature_stream(
     messages: DataFrame,
     paths: StreamPaths,
@@ -285,8 +297,7 @@ def start_feature_stream(
     spark = messages.sparkSession
     trig = trigger or {"processingTime": TRIGGER_INTERVAL}
     parsed = parse_events(dealt_records(messages))
-    valid = parsed.filter("is_valid")
-    windows = stream_window_features(valid, watermark=WATERMARK)
+    windows = stream_window_features(shared_events(parsed.filter("is_valid")), watermark=WATERMARK)
     feature_q = (
         windows.writeStream.outputMode("update")
         .foreachBatch(lambda df, b: write_feature_batch(spark, df, b, paths, clock, sinks, most_open))

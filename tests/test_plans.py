@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.plans import evaluation, features, history, ingest, monitoring, profiling, scoring, stores
-from cardsentry.streaming.features import dealt_records
+from cardsentry.sources.events import parse_events
+from cardsentry.streaming.features import dealt_records, shared_events
+from cardsentry.streaming.windows import stream_window_features
 
 LAZY = [
     features.run_validate_events, features.run_hourly_features, features.run_daily_features,
@@ -82,3 +84,14 @@ def test_records_of_one_file_are_dealt_to_several_tasks(spark, sf0001):
     finally:
         spark.conf.set(setting, before)
     assert len(tasks) > 4 and sum(t["count"] for t in tasks) == one_task.count()
+
+
+def test_hours_and_days_read_the_same_parsed_records(spark, sf0001, capsys):
+    valid = parse_events(spark.read.parquet(f"{sf0001}/txn_messages.parquet")).filter("is_valid")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream
+    try:
+        plan = _plan(stream_window_features(shared_events(valid)), capsys)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert "ReusedExchange" in plan and plan.count("ReadSchema") == 1
