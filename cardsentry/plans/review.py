@@ -15,7 +15,7 @@ from cardsentry.operators.scoring import predict_proba, with_decision
 from cardsentry.plans.deliveries import TRANSACTION_MERGE_SQL, merge_transactions
 from cardsentry.plans.features import landed_valid
 from cardsentry.plans.scoring import fixed_model
-from cardsentry.plans.training import BoostedParams, fit_boosted, fit_partitions, score_rows
+from cardsentry.plans.training import BoostedParams, boosted_rows, fit_boosted, score_rows
 from cardsentry.schema import COLD_START_DEFAULTS, ENTITY_KEY, FEATURE_COLUMNS, LABEL_COLUMN
 from cardsentry.session import new_work_dir, read_table
 
@@ -164,8 +164,8 @@ def walk_forward(
     def score_week(week) -> None:
         train = datasets.with_class_weights(rows.filter(F.col("week_start") < F.lit(week)), LABEL_COLUMN, "ratio")
         order = ["txn_id", "event_time", "amount", *FEATURE_COLUMNS, LABEL_COLUMN]
-        train = train.repartition(fit_partitions(train, partitions), "txn_id").sortWithinPartitions(*order)
-        scored = score_rows(rows.filter(F.col("week_start") == F.lit(week)), fit_boosted(train, params=params))
+        model = fit_boosted(boosted_rows(train, order, partitions), params=params)
+        scored = score_rows(rows.filter(F.col("week_start") == F.lit(week)), model)
         scored = scored.select("week_start", "txn_id", F.col(LABEL_COLUMN).alias("label"), "score")
         # A folder for each week: jobs that append to one folder at once remove each other's files.
         scored.write.parquet(f"{out_dir}/scores/week={week:%Y-%m-%d}")
