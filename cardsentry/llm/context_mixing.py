@@ -46,7 +46,7 @@ BYTES_AT_ONCE = 1 << 16
 #: So many tokens of a block are looked at together.
 TOKENS_AT_ONCE = 1 << 18
 
-#: So many words of a block's dictionary are spelt together when byte runs are counted.
+#: So many words of a block's dictionary are spelt together.
 WORDS_AT_ONCE = 1 << 15
 
 #: The spelling counts as much as so many occurrences of the previous word.
@@ -267,6 +267,22 @@ class SpellingModel:
     def score_starts(self, grams: np.ndarray) -> np.ndarray:
         return self.start_scores[self.runs.rows(grams)]
 
+    def starts(self) -> StartScores:
+        """What is needed to score the first three bytes of words, a small part of the model."""
+        some = _since_word_end(self.runs.grams) < ORDERS - 1
+        return StartScores(self.runs.grams[some], self.start_scores[some])
+
+
+@dataclass
+class StartScores:
+    """log10 probabilities of words' first three bytes after the bytes before them."""
+
+    grams: np.ndarray
+    scores: np.ndarray
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        return self.scores[np.searchsorted(self.grams, grams)]
+
 
 def _since_word_end(grams: np.ndarray) -> np.ndarray:
     """How many bytes stand between the last byte and the last word end before it, ORDERS for none."""
@@ -369,22 +385,32 @@ class Tokens:
 
     def starts(self):
         """(tokens, their byte with the four before it) for first, second and third bytes, some tokens at a time."""
-        spelling = Spelling(self.words)
-        ends = spelling.begins + spelling.sizes - 1
-        shift = np.minimum(spelling.sizes, 4).astype(np.uint64) * _BYTE
-        tail = spelling.gram[ends] & ((np.uint64(1) << shift) - np.uint64(1))
-        is_end = spelling.data[ends] == 10
-        shift[is_end], tail[is_end] = 32, _TEXT_START
-        first = [spelling.data[np.minimum(spelling.begins + place, ends)] for place in range(3)]
+        sizes, shift, tail, *first = self._edges()
         for begin in range(0, len(self.at), TOKENS_AT_ONCE):
             token = np.arange(begin, min(begin + TOKENS_AT_ONCE, len(self.at)))
             at, before = self.at[token], self.before[token]
             recent = (tail[self.before[token - 1]] << shift[before] | tail[before]) & _LAST_4
             for place, byte in enumerate(first):
                 recent = (recent << _BYTE | byte[at]) & _LAST_5
-                held = spelling.sizes[at] > place
+                held = sizes[at] > place
                 yield token[held], recent[held]
 
+    def _edges(self) -> list[np.ndarray]:
+        """For every word its size, the bits and the value of its last bytes, and its first three bytes.
+
+        Spelt out, a whole dictionary takes many times its size, so this goes by some words at a time.
+        """
+        parts = []
+        for begin in range(0, len(self.words), WORDS_AT_ONCE):
+            spelling = Spelling(self.words[begin : begin + WORDS_AT_ONCE])
+            ends = spelling.begins + spelling.sizes - 1
+            shift = np.minimum(spelling.sizes, 4).astype(np.uint64) * _BYTE
+            tail = spelling.gram[ends] & ((np.uint64(1) << shift) - np.uint64(1))
+            is_end = spelling.data[ends] == 10
+            shift[is_end], tail[is_end] = 32, _TEXT_START
+            parts.append((spelling.sizes, shift, tail, *(spelling.data[np.minimum(spelling.begins + place, ends)] for place in range(3))))
+        return [np.concatenate(column) for column in zip(*parts)]
+
 
 def count_byte_runs(blocks: DataFrame) -> DataFrame:
     """(gram, times): runs of five bytes in all texts and how often training texts have them."""
@@ -578,6 +604,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield from found.filter(pa.array(own)).to_batches()
 
     scored = written(groups.mapInArrow(score, "word binary, times long, score double"), "word-scores")
+    starts = spark.sparkContext.broadcast(model.starts())
     tokens, distinct = scored.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     of_block = entries.select(F.col("block").alias("of"), "place", "word").join(scored, "word").drop("word")
     of_block = of_block.unionByName(count_pairs(blocks), allowMissingColumns=True)
@@ -593,7 +620,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         text = Tokens(row["places"], row["words"])
         spelt = rest[text.at]
         for token, gram in text.starts():
-            spelt[token] += shared.value.score_starts(gram)
+            spelt[token] += starts.value.of(gram)
         pairs = text.pairs()
         distinct_pairs, scores = np.unique(pairs), spelt + math.log10(SPELLING_WEIGHT)
         for begin in range(0, len(pairs), TOKENS_AT_ONCE):

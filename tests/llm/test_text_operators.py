@@ -285,6 +285,24 @@ def test_known_runs_have_the_counts_of_their_contexts():
     assert (runs.seen(runs.rows(grams[::3])) == contexts.seen(grams[::3])).all()
 
 
+def test_a_dictionary_is_spelt_some_words_at_a_time(monkeypatch):
+    text = b"the rain falls on a river of stone and  the rain".split() + [b""] + [b"a", b""]  # made up for the test
+    words = list(dict.fromkeys(text))
+    places = context_mixing._planes(np.array([words.index(w) for w in text], np.int32))
+    whole = [(t.tolist(), g.tolist()) for t, g in context_mixing.Tokens(places, words).starts()]
+    spelt = []
+
+    class Noted(context_mixing.Spelling):
+        def __init__(self, some):
+            spelt.append(len(some))
+            super().__init__(some)
+
+    monkeypatch.setattr(context_mixing, "Spelling", Noted)
+    monkeypatch.setattr(context_mixing, "WORDS_AT_ONCE", 4)
+    assert [(t.tolist(), g.tolist()) for t, g in context_mixing.Tokens(places, words).starts()] == whole
+    assert sum(spelt) == len(words) and max(spelt) == 4
+
+
 def test_text_scores_depend_on_the_order_of_words(spark):
     rows = [(i, "the rain falls on a river of stone " * 3, True) for i in range(50)]  # made up for the test
     rows += [(100, "the rain falls on a river of stone", False), (101, "stone a falls river the of on rain", False), (102, "", False)]
